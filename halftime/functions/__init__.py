@@ -2,6 +2,7 @@
 
 from halftime.functions.columns import (
     economy,
+    fail_rows,
     fixed_decimals,
     legal_ball,
     normalise_text_columns,
@@ -14,6 +15,7 @@ from halftime.functions.columns import (
 
 __all__ = [
     "economy",
+    "fail_rows",
     "fixed_decimals",
     "legal_ball",
     "normalise_text_columns",

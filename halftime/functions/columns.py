@@ -86,3 +86,16 @@ def fixed_decimals(x: Column, digits: int) -> Column:
 def verdict(prediction: Column) -> Column:
     """'Team 1 Wins' for class 1, 'Team 2 Wins' otherwise."""
     return F.when(prediction == 1, F.lit(TEAM1_WINS)).otherwise(F.lit(TEAM2_WINS))
+
+
+def fail_rows(df: DataFrame, problems: list[tuple[Column, str]]) -> DataFrame:
+    """Stop the job when a row meets one of the ``(bad_condition, message)``
+    checks; otherwise return the rows unchanged.
+
+    The check is a filter, so it runs even when later steps do not use the
+    checked columns (a projection holding the check could be pruned).
+    """
+    verdict_col = F.lit(True)
+    for bad, message in reversed(problems):
+        verdict_col = F.when(F.coalesce(bad, F.lit(False)), F.raise_error(F.lit(message))).otherwise(verdict_col)
+    return df.filter(verdict_col)

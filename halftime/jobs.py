@@ -178,3 +178,117 @@ def decode_labels(spark, data_dir):
     return encode.decode_labels(
         feature_table(spark, data_dir), encode.team_vocabulary(resolved), encode.venue_vocabulary(resolved)
     )
+
+
+# --- analytics --------------------------------------------------------------
+
+from halftime.operators import analytics, quality  # noqa: E402
+
+
+def batter_career(spark, data_dir):
+    return analytics.batter_career(_deliveries(spark, data_dir), _read(spark, data_dir, "matches"))
+
+
+def bowler_career(spark, data_dir):
+    return analytics.bowler_career(_deliveries(spark, data_dir), _read(spark, data_dir, "matches"))
+
+
+def top_run_scorers(spark, data_dir):
+    return analytics.top_run_scorers(_deliveries(spark, data_dir), _read(spark, data_dir, "matches"))
+
+
+def approx_distinct_batters(spark, data_dir):
+    return analytics.approx_distinct_batters(_deliveries(spark, data_dir), _read(spark, data_dir, "matches"))
+
+
+def first_innings_total_quantiles(spark, data_dir):
+    return analytics.first_innings_total_quantiles(_matches(spark, data_dir), _deliveries(spark, data_dir))
+
+
+def team_season_record(spark, data_dir):
+    return analytics.team_season_record(_resolved(spark, data_dir))
+
+
+def venue_par_score(spark, data_dir):
+    return analytics.venue_par_score(_matches(spark, data_dir), _deliveries(spark, data_dir))
+
+
+def toss_outcome_rates(spark, data_dir):
+    return analytics.toss_outcome_rates(_resolved(spark, data_dir))
+
+
+def home_win_rate(spark, data_dir):
+    resolved = context.home_flag(_resolved(spark, data_dir), _read(spark, data_dir, "home_grounds"))
+    return analytics.home_win_rate(resolved)
+
+
+def season_feature_profile(spark, data_dir):
+    return analytics.season_feature_profile(feature_table(spark, data_dir))
+
+
+def season_partition(spark, data_dir):
+    return features.season_partition(feature_table(spark, data_dir))
+
+
+# --- data quality -------------------------------------------------------------
+
+
+def feed_quality_report(spark, data_dir):
+    return quality.feed_quality_report(_matches(spark, data_dir), _deliveries(spark, data_dir))
+
+
+def orphan_deliveries(spark, data_dir):
+    return quality.orphan_deliveries(_read(spark, data_dir, "deliveries"), _read(spark, data_dir, "matches"))
+
+
+def matches_without_balls(spark, data_dir):
+    return quality.matches_without_balls(_matches(spark, data_dir), _read(spark, data_dir, "deliveries"))
+
+
+# --- tuning-trial log -----------------------------------------------------------
+
+from halftime.operators import trials as trial_ops  # noqa: E402
+
+
+def _trials(spark, data_dir):
+    return _read(spark, data_dir, "tuning_trials")
+
+
+def trial_space(spark, data_dir):
+    return trial_ops.trial_space(_trials(spark, data_dir))
+
+
+def trial_values(spark, data_dir):
+    return trial_ops.trial_values(_trials(spark, data_dir))
+
+
+def trial_metrics(spark, data_dir):
+    return trial_ops.trial_metrics(_trials(spark, data_dir))
+
+
+def trial_best_step(spark, data_dir):
+    return trial_ops.trial_best_step(trial_ops.trial_metrics(_trials(spark, data_dir)))
+
+
+def trial_leaderboard(spark, data_dir):
+    return trial_ops.trial_leaderboard(_trials(spark, data_dir))
+
+
+def trial_timeline(spark, data_dir):
+    return trial_ops.trial_timeline(_trials(spark, data_dir))
+
+
+def trial_dedup(spark, data_dir):
+    return trial_ops.trial_dedup(_trials(spark, data_dir))
+
+
+def stepped_candidates(spark, data_dir):
+    return trial_ops.stepped_candidates(_trials(spark, data_dir))
+
+
+def trial_shape_check(spark, data_dir):
+    return trial_ops.trial_shape_check(_trials(spark, data_dir))
+
+
+def study_summary(spark, data_dir):
+    return trial_ops.study_summary(_trials(spark, data_dir))

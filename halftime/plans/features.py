@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halftime.config import FEATURES, LABEL
-from halftime.functions.columns import economy, legal_ball, normalise_text_columns
+from halftime.functions.columns import economy, fail_rows, legal_ball, normalise_text_columns
 from halftime.operators.context import (
     current_season,
     home_flag,
@@ -154,6 +154,10 @@ def match_side(matches: DataFrame, home_grounds: DataFrame) -> DataFrame:
     resolved = resolved_with_year(m).select(
         "id", "season", "team1", "team2", "toss_winner", "venue", "winner", "toss_decision"
     )
+    resolved = fail_rows(
+        resolved,
+        [(F.col(c).isNull(), f"resolved match without {c}") for c in ("team1", "team2", "toss_winner", "venue")],
+    )
     teams = team_vocabulary(resolved)
     venues = venue_vocabulary(resolved)
     base = encode_venue_column(encode_team_columns(resolved, teams), venues)
@@ -249,3 +253,21 @@ JOIN tv a ON a.label = rm.team1 JOIN tv b ON b.label = rm.team2 JOIN tv t ON t.l
 JOIN vv ON vv.venue = rm.venue JOIN st ON st.id = rm.id
 LEFT JOIN sm ON sm.match_id = rm.id LEFT JOIN bb ON bb.match_id = rm.id LEFT JOIN bw ON bw.match_id = rm.id
 LEFT JOIN tb ON tb.match_id = rm.id LEFT JOIN td ON td.match_id = rm.id"""
+
+
+def season_partition(table: DataFrame) -> DataFrame:
+    """'past' for seasons before the current (latest) one, 'current' for it."""
+    cur = table.agg(F.max("season").alias("_current"))
+    return table.select("id", "season").crossJoin(F.broadcast(cur)).select(
+        "id", "season", F.when(F.col("season") < F.col("_current"), "past").otherwise("current").alias("part")
+    )
+
+
+SEASON_PARTITION_SQL = f"""SELECT id, season, CASE WHEN season < max(season) OVER () THEN 'past' ELSE 'current' END AS part
+FROM ({MATCH_FEATURE_TABLE_SQL}) f"""
+
+SEASON_FEATURE_PROFILE_SQL = f"""SELECT season, CAST(count(*) AS BIGINT) AS matches, avg(team1_win) AS team1_win_rate,
+  avg(total_runs) AS avg_total_runs, avg(wickets) AS avg_wickets, avg(balls) AS avg_balls,
+  avg(best_bat_runs) AS avg_best_bat_runs, avg(best_bowl_wkts) AS avg_best_bowl_wkts, avg(team1_home) AS home_share,
+  avg(toss_decision_bin) AS toss_field_share
+FROM ({MATCH_FEATURE_TABLE_SQL}) f GROUP BY season"""

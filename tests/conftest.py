@@ -3,6 +3,7 @@ DuckDB connection over the same Parquet files for reference SQL."""
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -63,6 +64,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 def _canon(df: pd.DataFrame) -> pd.DataFrame:
     df = df.copy()
     for c in df.columns:
+        if df[c].dtype == object and any(isinstance(v, datetime.date) for v in df[c].dropna().head(5)):
+            df[c] = pd.to_datetime(df[c])
         if df[c].dtype == object or str(df[c].dtype).startswith("string"):
             df[c] = df[c].astype(object).where(df[c].notna(), None)
         elif str(df[c].dtype) == "bool" or str(df[c].dtype) == "boolean":
