@@ -292,3 +292,24 @@ def trial_shape_check(spark, data_dir):
 
 def study_summary(spark, data_dir):
     return trial_ops.study_summary(_trials(spark, data_dir))
+
+
+# --- ingest -------------------------------------------------------------------
+
+from halftime.plans import ingest  # noqa: E402
+from halftime.session import fresh_dir  # noqa: E402
+
+
+def matches_ingest(spark, data_dir):
+    """Clean match table; the quarantine lies next to it in the run folder."""
+    return ingest.matches_ingest(_read(spark, data_dir, "matches"), fresh_dir(spark, "ingest", "matches"))[0]
+
+
+def deliveries_ingest(spark, data_dir):
+    return ingest.deliveries_ingest(
+        _read(spark, data_dir, "deliveries"), _read(spark, data_dir, "matches"), fresh_dir(spark, "ingest", "deliveries")
+    )[0]
+
+
+def trial_log_ingest(spark, data_dir):
+    return ingest.trial_log_ingest(_trials(spark, data_dir), fresh_dir(spark, "ingest", "trials"))[0]
