@@ -7,9 +7,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halftime import storage
 from halftime.functions.columns import normalise_text_columns
 from halftime.operators import clean, context, encode, innings
 from halftime.plans import features
+from halftime.session import work_dir
 from halftime.sources.tables import read_table, table_path
 
 
@@ -156,28 +158,39 @@ def encode_venues(spark, data_dir):
 
 
 def vocabulary_listing(spark, data_dir):
-    resolved = clean.resolved_matches(_matches(spark, data_dir))
-    return encode.vocabulary_listing(encode.team_vocabulary(resolved), encode.venue_vocabulary(resolved))
+    vocabs = encode.vocabularies(clean.resolved_matches(_matches(spark, data_dir)))
+    return encode.vocabulary_listing(encode.of_kind(vocabs, "team"), encode.of_kind(vocabs, "venue"))
 
 
 # --- feature table ----------------------------------------------------------
 
 
-def feature_table(spark, data_dir):
+def build_feature_table(spark, data_dir):
+    """The feature-table plan itself (not stored)."""
     return features.match_feature_table(
         _read(spark, data_dir, "matches"), _read(spark, data_dir, "deliveries"), _read(spark, data_dir, "home_grounds")
     )
 
 
+def input_key(spark, data_dir, tables=("matches", "deliveries", "home_grounds")):
+    """Fingerprint of the input tables and of this library's code."""
+    return storage.fingerprint(spark, [table_path(data_dir, t) for t in tables], storage.code_version())
+
+
+def feature_table(spark, data_dir):
+    """The feature table, written once per input and code version to the
+    shared folder and read back; later jobs reuse the stored copy."""
+    base = work_dir(spark, "tables", "features", input_key(spark, data_dir))
+    return storage.materialised(spark, base, lambda: build_feature_table(spark, data_dir))
+
+
 def match_feature_table(spark, data_dir):
     return feature_table(spark, data_dir)
 
 
 def decode_labels(spark, data_dir):
-    resolved = clean.resolved_matches(_matches(spark, data_dir))
-    return encode.decode_labels(
-        feature_table(spark, data_dir), encode.team_vocabulary(resolved), encode.venue_vocabulary(resolved)
-    )
+    vocabs = encode.vocabularies(clean.resolved_matches(_matches(spark, data_dir)))
+    return encode.decode_labels(feature_table(spark, data_dir), encode.of_kind(vocabs, "team"), encode.of_kind(vocabs, "venue"))
 
 
 # --- analytics --------------------------------------------------------------
@@ -313,3 +326,50 @@ def deliveries_ingest(spark, data_dir):
 
 def trial_log_ingest(spark, data_dir):
     return ingest.trial_log_ingest(_trials(spark, data_dir), fresh_dir(spark, "ingest", "trials"))[0]
+
+
+# --- model plumbing -------------------------------------------------------------
+
+from halftime.operators import evaluate  # noqa: E402
+from halftime.plans import scale, split  # noqa: E402
+
+
+def season_split(spark, data_dir):
+    return split.season_split(feature_table(spark, data_dir))
+
+
+def stratified_folds(spark, data_dir):
+    return split.stand_in_folds(feature_table(spark, data_dir))
+
+
+def scaler_stats(spark, data_dir):
+    return scale.scaler_stats(scale.past_seasons(feature_table(spark, data_dir)))
+
+
+def scaled_features(spark, data_dir):
+    table = feature_table(spark, data_dir)
+    return scale.scale_columns(table, scale.scaler_stats(scale.past_seasons(table)))
+
+
+def _stand_in(spark, data_dir):
+    return evaluate.stand_in_predictions(feature_table(spark, data_dir))
+
+
+def confusion_counts(spark, data_dir):
+    return evaluate.confusion_counts(_stand_in(spark, data_dir))
+
+
+def accuracy(spark, data_dir):
+    return evaluate.accuracy(_stand_in(spark, data_dir))
+
+
+def classification_report(spark, data_dir):
+    return evaluate.classification_report(_stand_in(spark, data_dir))
+
+
+def verdict_text(spark, data_dir):
+    return evaluate.verdict_text(_stand_in(spark, data_dir))
+
+
+def probability_threshold(spark, data_dir):
+    return evaluate.probability_threshold(evaluate.stand_in_probabilities(innings.innings_summary(_first(spark, data_dir))))

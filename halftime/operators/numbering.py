@@ -11,46 +11,73 @@ most ``partitions + groups`` rows - gives every slice its offset.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halftime.session import checked_broadcast, ensure_checkpoint_dir
 
 
+# Inputs up to this many rows are numbered with a plain window: even a single
+# group of that size sorts comfortably inside one task.
+WINDOW_ROWS = 1_000_000
+
+
 def number_within_groups(
     df: DataFrame,
     group_cols: list[str],
     order_cols: list,
     name: str,
     partitions: int | None = None,
+    window_rows: int = WINDOW_ROWS,
 ) -> DataFrame:
     """Add ``name``: the 1-based position of the row within its group.
 
     ``order_cols`` (column names or ``Column`` sort expressions, ascending
     unless given with ``.desc()``) must order the rows of a group totally,
     i.e. end with a unique key, so that the numbering is deterministic.
+
+    The input size is checked first (``limit(window_rows + 1).count()`` stops
+    early on large inputs): small inputs use ``row_number`` over a window,
+    larger ones the range-partitioned plan below.
     """
     spark = df.sparkSession
+    order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
+    if window_rows > 0 and df.limit(window_rows + 1).count() <= window_rows:
+        w = Window.partitionBy(*group_cols).orderBy(*order)
+        return df.withColumn(name, F.row_number().over(w))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(c) for c in group_cols] + [F.col(c) if isinstance(c, str) else c for c in order_cols]
+    keys = [F.col(c) for c in group_cols] + order
     ranged = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_slice", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
     )
-    # The slice layout must be read twice (counts and numbering); a reliable
-    # checkpoint pins it, so both reads see the same slices even after a
-    # lost executor forces recomputation.
-    ensure_checkpoint_dir(spark)
-    ranged = ranged.checkpoint(eager=True)
+    # The slice layout is read twice (counts and numbering). Persisting keeps
+    # one physical plan, hence one set of range bounds; a lost block is
+    # recomputed from that same plan, and the sort makes row positions
+    # deterministic, so both reads always agree.
+    ranged = ranged.persist(StorageLevel.MEMORY_AND_DISK)
     gkeys = ["_slice"] + list(group_cols)
     slices = ranged.groupBy(*gkeys).agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_start"))
     before = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = slices.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
-    # At most partitions + groups - 1 rows; broadcast after checking that.
-    slices = checked_broadcast(slices.select(*gkeys, "_start", "_offset"))
-    joined = ranged.join(slices, on=gkeys, how="inner")
-    return joined.withColumn(name, (F.col("_offset") + F.col("_pos") - F.col("_start") + 1).cast("int")).drop(
-        "_slice", "_pos", "_start", "_offset"
+    slices = slices.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0))).select(
+        *gkeys, "_start", "_offset"
+    )
+    # At most partitions + groups - 1 rows: without groups the bound is the
+    # partition count itself, otherwise the size is checked before broadcasting.
+    slices = F.broadcast(slices) if not group_cols else checked_broadcast(slices)
+    # Null-safe equality: a null group is a group of its own.
+    renamed = slices.select(*[F.col(k).alias(f"_k_{k}") for k in gkeys], "_start", "_offset")
+    cond = [ranged[k].eqNullSafe(renamed[f"_k_{k}"]) for k in gkeys]
+    numbered = ranged.join(renamed, cond, "inner")
+    numbered = numbered.withColumn(name, (F.col("_offset") + F.col("_pos") - F.col("_start") + 1).cast("int")).drop(
+        "_slice", "_pos", "_start", "_offset", *[f"_k_{k}" for k in gkeys]
     )
+    # The result is written to the reliable checkpoint folder: consumers get a
+    # short lineage, and the persisted intermediate can be released.
+    ensure_checkpoint_dir(spark)
+    numbered = numbered.checkpoint(eager=True)
+    ranged.unpersist()
+    return numbered

@@ -36,7 +36,7 @@ from halftime.operators.context import (
     toss_expr,
     weight_expr,
 )
-from halftime.operators.encode import encode_team_columns, encode_venue_column, team_vocabulary, venue_vocabulary
+from halftime.operators.encode import encode_team_columns, encode_venue_column, of_kind, vocabularies
 from halftime.operators.innings import min_ignoring_nan
 from halftime.operators.sqlparts import FI, LEGAL, ND, NM, RM
 
@@ -148,18 +148,21 @@ def innings_statistics(cells: DataFrame, sides: DataFrame) -> DataFrame:
     return summary.join(best_bat, "id", "left").join(best_bowl, "id", "left")
 
 
-def match_side(matches: DataFrame, home_grounds: DataFrame) -> DataFrame:
-    """Resolved matches with ids, toss bin, home flag, stage, weight and label."""
-    m = normalise_text_columns(matches)
-    resolved = resolved_with_year(m).select(
+def checked_resolved(matches: DataFrame) -> DataFrame:
+    """Resolved matches (integer season); a null side, toss winner or venue stops the job."""
+    resolved = resolved_with_year(normalise_text_columns(matches)).select(
         "id", "season", "team1", "team2", "toss_winner", "venue", "winner", "toss_decision"
     )
-    resolved = fail_rows(
+    return fail_rows(
         resolved,
         [(F.col(c).isNull(), f"resolved match without {c}") for c in ("team1", "team2", "toss_winner", "venue")],
     )
-    teams = team_vocabulary(resolved)
-    venues = venue_vocabulary(resolved)
+
+
+def match_side(resolved: DataFrame, home_grounds: DataFrame) -> DataFrame:
+    """Resolved matches with ids, toss bin, home flag, stage, weight and label."""
+    vocabs = vocabularies(resolved)
+    teams, venues = of_kind(vocabs, "team"), of_kind(vocabs, "venue")
     base = encode_venue_column(encode_team_columns(resolved, teams), venues)
     base = home_flag(base, home_grounds)
     numbers = match_number(resolved).select("id", "match_number")
@@ -189,8 +192,9 @@ def match_side(matches: DataFrame, home_grounds: DataFrame) -> DataFrame:
 
 def match_feature_table(matches: DataFrame, deliveries: DataFrame, home_grounds: DataFrame) -> DataFrame:
     """One row per resolved match: id, the 27 features in order, and team1_win."""
-    side = match_side(matches, home_grounds)
-    stats = innings_statistics(delivery_cells(deliveries), side.select("id", "team1", "team2"))
+    resolved = checked_resolved(matches)
+    side = match_side(resolved, home_grounds)
+    stats = innings_statistics(delivery_cells(deliveries), resolved.select("id", "team1", "team2"))
     table = side.join(stats, "id", "left")
     filled = {name: F.coalesce(F.col(name), F.lit(0)).cast(t) for name, t in _STAT_TYPES.items()}
     return table.withColumns(filled).select(*FEATURE_COLUMNS)

@@ -36,3 +36,44 @@ def fingerprint(spark: SparkSession, paths: list[str], *extra: str) -> str:
     for e in extra:
         h.update(e.encode())
     return h.hexdigest()[:16]
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory())
+
+
+def code_version() -> str:
+    """Hash of the library sources: stored tables and models built by other
+    code are never reused."""
+    import os
+
+    import halftime
+
+    root = os.path.dirname(halftime.__file__)
+    h = hashlib.sha1()
+    for dirpath, _, files in sorted(os.walk(root)):
+        for f in sorted(files):
+            if f.endswith((".py", ".sql")):
+                with open(os.path.join(dirpath, f), "rb") as fh:
+                    h.update(f.encode())
+                    h.update(fh.read())
+    return h.hexdigest()[:12]
+
+
+def materialised(spark: SparkSession, base: str, build):
+    """Read the finished table stored under ``base``, or build, write and read it.
+
+    Each build writes to its own new sub-folder, so concurrent builders never
+    overwrite each other and nothing is deleted; any finished copy is used.
+    """
+    import uuid
+
+    for child in list_dirs(spark, base):
+        if finished(spark, child):
+            return spark.read.parquet(child)
+    out = base.rstrip("/") + "/" + uuid.uuid4().hex
+    build().write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
