@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halftime import storage
 from halftime.functions.columns import normalise_text_columns
-from halftime.operators import clean, context, encode, innings
-from halftime.plans import features
-from halftime.session import work_dir
+from halftime.operators import analytics, clean, context, encode, evaluate, innings, quality
+from halftime.operators import trials as trial_ops
+from halftime.plans import features, ingest, scale, scoring, split
+from halftime.plans.training import TrainingRun
+from halftime.session import fresh_dir, work_dir
 from halftime.sources.tables import read_table, table_path
 
 
@@ -195,7 +197,6 @@ def decode_labels(spark, data_dir):
 
 # --- analytics --------------------------------------------------------------
 
-from halftime.operators import analytics, quality  # noqa: E402
 
 
 def batter_career(spark, data_dir):
@@ -260,7 +261,6 @@ def matches_without_balls(spark, data_dir):
 
 # --- tuning-trial log -----------------------------------------------------------
 
-from halftime.operators import trials as trial_ops  # noqa: E402
 
 
 def _trials(spark, data_dir):
@@ -309,8 +309,6 @@ def study_summary(spark, data_dir):
 
 # --- ingest -------------------------------------------------------------------
 
-from halftime.plans import ingest  # noqa: E402
-from halftime.session import fresh_dir  # noqa: E402
 
 
 def matches_ingest(spark, data_dir):
@@ -330,8 +328,6 @@ def trial_log_ingest(spark, data_dir):
 
 # --- model plumbing -------------------------------------------------------------
 
-from halftime.operators import evaluate  # noqa: E402
-from halftime.plans import scale, split  # noqa: E402
 
 
 def season_split(spark, data_dir):
@@ -373,3 +369,69 @@ def verdict_text(spark, data_dir):
 
 def probability_threshold(spark, data_dir):
     return evaluate.probability_threshold(evaluate.stand_in_probabilities(innings.innings_summary(_first(spark, data_dir))))
+
+
+# --- training, reports and scoring -------------------------------------------------
+
+
+def training_run(spark, data_dir):
+    """The stored training run for these input tables (stages are reused)."""
+    root = work_dir(spark, "train", input_key(spark, data_dir))
+    return TrainingRun(spark, root, lambda: feature_table(spark, data_dir))
+
+
+def forest_search(spark, data_dir):
+    candidates, _ = training_run(spark, data_dir).forest()
+    return candidates.drop("setting").orderBy("candidate_id")
+
+
+def mlp_search(spark, data_dir):
+    candidates, _ = training_run(spark, data_dir).mlp()
+    return candidates.drop("setting").orderBy("candidate_id")
+
+
+def best_candidate(spark, data_dir):
+    return training_run(spark, data_dir).best_candidates()
+
+
+def forest_holdout_report(spark, data_dir):
+    return training_run(spark, data_dir).forest_report()
+
+
+def mlp_holdout_report(spark, data_dir):
+    return training_run(spark, data_dir).mlp_report()
+
+
+def feature_importance(spark, data_dir):
+    return training_run(spark, data_dir).importances().select("feature", "position", "importance")
+
+
+def train_and_report(spark, data_dir):
+    return training_run(spark, data_dir).summary()
+
+
+def _scenario_inputs(spark, data_dir):
+    resolved = clean.resolved_matches(_matches(spark, data_dir))
+    vocabs = encode.vocabularies(resolved)
+    current = context.current_season(context.resolved_with_year(_matches(spark, data_dir)))
+    return encode.of_kind(vocabs, "team"), encode.of_kind(vocabs, "venue"), current
+
+
+def scenario_encode(spark, data_dir):
+    """Accepted scenarios with their ids; rejects go to a run folder."""
+    teams, venues, current = _scenario_inputs(spark, data_dir)
+    accepted, rejected = scoring.scenario_encode(_read(spark, data_dir, "scenarios"), teams, venues, current)
+    rejected.write.parquet(fresh_dir(spark, "scenarios", "rejected"))
+    return accepted.select("scenario_id", "team1_id", "team2_id", "toss_winner_id", "venue_id", "season")
+
+
+def score_scenarios(spark, data_dir):
+    run = training_run(spark, data_dir)
+    _, forest = run.forest()
+    _, mlp = run.mlp()
+    teams, venues, current = _scenario_inputs(spark, data_dir)
+    accepted, rejected = scoring.scenario_encode(_read(spark, data_dir, "scenarios"), teams, venues, current)
+    rejected.write.parquet(fresh_dir(spark, "scenarios", "rejected"))
+    out = fresh_dir(spark, "scenarios", "scored")
+    scoring.score_scenarios(accepted.drop("requested_at"), forest, mlp, run.scaler()).write.parquet(out)
+    return spark.read.parquet(out)
