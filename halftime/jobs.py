@@ -14,6 +14,7 @@ from halftime.operators import trials as trial_ops
 from halftime.plans import features, ingest, scale, scoring, split
 from halftime.plans.training import TrainingRun
 from halftime.session import fresh_dir, work_dir
+from halftime.streaming import live
 from halftime.sources.tables import read_table, table_path
 
 
@@ -435,3 +436,61 @@ def score_scenarios(spark, data_dir):
     out = fresh_dir(spark, "scenarios", "scored")
     scoring.score_scenarios(accepted.drop("requested_at"), forest, mlp, run.scaler()).write.parquet(out)
     return spark.read.parquet(out)
+
+
+# --- live jobs (Structured Streaming) -------------------------------------------------
+#
+# Each job streams its raw table, keeps its progress and state in a folder
+# tied to the input tables and the code version, and returns the current
+# result. Calling a job again resumes from that progress: rows already
+# counted are not counted again.
+
+
+def _stream_dir(spark, data_dir, name, tables):
+    return work_dir(spark, "streams", name, input_key(spark, data_dir, tables))
+
+
+def live_innings_stream(spark, data_dir):
+    out = _stream_dir(spark, data_dir, "innings", ("deliveries",))
+    return live.live_innings_stream(spark, table_path(data_dir, "deliveries"), out)
+
+
+def live_batter_stream(spark, data_dir):
+    out = _stream_dir(spark, data_dir, "batters", ("deliveries",))
+    return live.live_batter_stream(spark, table_path(data_dir, "deliveries"), out)
+
+
+def delivery_dedup_stream(spark, data_dir):
+    out = _stream_dir(spark, data_dir, "clean_balls", ("deliveries",))
+    return live.delivery_dedup_stream(spark, table_path(data_dir, "deliveries"), out)
+
+
+def standings_stream(spark, data_dir):
+    out = _stream_dir(spark, data_dir, "standings", ("matches",))
+    return live.standings_stream(spark, table_path(data_dir, "matches"), out)
+
+
+def scenario_scorer(spark, data_dir):
+    """``score_batch(df) -> (scored, rejected)`` with both saved models, the
+    scaler and the name vocabularies loaded once."""
+    run = training_run(spark, data_dir)
+    _, forest = run.forest()
+    _, mlp = run.mlp()
+    stats = run.scaler().cache()
+    teams, venues, current = (df.cache() for df in _scenario_inputs(spark, data_dir))
+
+    def score_batch(batch):
+        accepted, rejected = scoring.scenario_encode(batch, teams, venues, current)
+        return scoring.score_scenarios(accepted, forest, mlp, stats), rejected
+
+    return score_batch
+
+
+def scenario_scoring_stream(spark, data_dir):
+    """Scored scenarios (one row each); rejects lie in ``rejected`` beside them."""
+    tables = ("scenarios", "matches", "deliveries", "home_grounds")
+    out = _stream_dir(spark, data_dir, "scenarios", tables)
+    scored, _ = live.scenario_scoring_stream(spark, table_path(data_dir, "scenarios"), out, scenario_scorer(spark, data_dir))
+    if scored is None:
+        return spark.createDataFrame([], live.SCORED_SCHEMA)
+    return scored.select(*live.SCORED_SCHEMA.fieldNames())

@@ -190,14 +190,20 @@ def match_side(resolved: DataFrame, home_grounds: DataFrame) -> DataFrame:
     )
 
 
+def assemble_features(side: DataFrame, stats: DataFrame) -> DataFrame:
+    """Match side joined to the innings statistics; a match without a
+    contributing ball gets 0 in every statistic."""
+    table = side.join(stats, "id", "left")
+    filled = {name: F.coalesce(F.col(name), F.lit(0)).cast(t) for name, t in _STAT_TYPES.items()}
+    return table.withColumns(filled).select(*FEATURE_COLUMNS)
+
+
 def match_feature_table(matches: DataFrame, deliveries: DataFrame, home_grounds: DataFrame) -> DataFrame:
     """One row per resolved match: id, the 27 features in order, and team1_win."""
     resolved = checked_resolved(matches)
     side = match_side(resolved, home_grounds)
     stats = innings_statistics(delivery_cells(deliveries), resolved.select("id", "team1", "team2"))
-    table = side.join(stats, "id", "left")
-    filled = {name: F.coalesce(F.col(name), F.lit(0)).cast(t) for name, t in _STAT_TYPES.items()}
-    return table.withColumns(filled).select(*FEATURE_COLUMNS)
+    return assemble_features(side, stats)
 
 
 MATCH_FEATURE_TABLE_SQL = f"""WITH {NM}, {ND}, {FI}, {RM},

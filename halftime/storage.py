@@ -20,6 +20,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def finished(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` completed (its _SUCCESS marker exists)."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
