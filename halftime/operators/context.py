@@ -39,8 +39,9 @@ FROM rm"""
 
 
 def with_current_season(df: DataFrame, current: DataFrame) -> DataFrame:
-    """Attach the one-row current season to every row (broadcast of one row)."""
-    return df.crossJoin(F.broadcast(current.select("current_season")))
+    """Attach the current season to every row (a scalar subquery over the
+    one-row ``current``)."""
+    return df.withColumn("current_season", current.select("current_season").scalar())
 
 
 def weight_expr(season, current) -> F.Column:

@@ -49,7 +49,7 @@ def feed_quality_report(matches_norm: DataFrame, deliveries_norm: DataFrame) ->
     )
     return _stack(m_counts, "matches", ["unresolved", "late", "bad_toss_decision"]).unionByName(
         _stack(
-            copies.crossJoin(d_counts),
+            d_counts.select(copies.select("repeat_copies").scalar().alias("repeat_copies"), "*"),
             "deliveries",
             ["repeat_copies", "orphan", "null_ball", "null_batting_team", "late_feed", "runs_mismatch"],
         )

@@ -166,12 +166,8 @@ def match_side(resolved: DataFrame, home_grounds: DataFrame) -> DataFrame:
     base = encode_venue_column(encode_team_columns(resolved, teams), venues)
     base = home_flag(base, home_grounds)
     numbers = match_number(resolved).select("id", "match_number")
-    cur = current_season(resolved).select("current_season")
-    base = (
-        base.join(numbers, "id")
-        .join(season_sizes(resolved), "season")
-        .crossJoin(F.broadcast(cur))
-    )
+    cur = current_season(resolved).select("current_season").scalar()
+    base = base.join(numbers, "id").join(season_sizes(resolved), "season").withColumn("current_season", cur)
     flags = stage_flags(F.col("match_number"), F.col("total_matches_in_season"))
     return base.select(
         "id",
@@ -267,10 +263,8 @@ LEFT JOIN tb ON tb.match_id = rm.id LEFT JOIN td ON td.match_id = rm.id"""
 
 def season_partition(table: DataFrame) -> DataFrame:
     """'past' for seasons before the current (latest) one, 'current' for it."""
-    cur = table.agg(F.max("season").alias("_current"))
-    return table.select("id", "season").crossJoin(F.broadcast(cur)).select(
-        "id", "season", F.when(F.col("season") < F.col("_current"), "past").otherwise("current").alias("part")
-    )
+    cur = table.select(F.max("season")).scalar()
+    return table.select("id", "season", F.when(F.col("season") < cur, "past").otherwise("current").alias("part"))
 
 
 SEASON_PARTITION_SQL = f"""SELECT id, season, CASE WHEN season < max(season) OVER () THEN 'past' ELSE 'current' END AS part

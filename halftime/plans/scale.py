@@ -31,19 +31,18 @@ def scaler_stats(train: DataFrame, features=FEATURES) -> DataFrame:
 
 
 def scale_columns(table: DataFrame, stats: DataFrame, features=FEATURES, keep=("id",)) -> DataFrame:
-    """Every row standardised with ``stats`` (broadcast of one 54-value row)."""
+    """Every row standardised with ``stats`` (one row of 27 mean and std pairs)."""
     wide = stats.groupBy().pivot("feature", list(features)).agg(F.first(F.struct("mean", "std")))
-    wide = wide.select(*[F.col(f).alias(f"_st_{f}") for f in features])
-    j = table.crossJoin(F.broadcast(wide))
-    return j.select(
-        *keep, *[((_num(f) - F.col(f"_st_{f}.mean")) / F.col(f"_st_{f}.std")).alias(f) for f in features]
+    # One scalar subquery holding every (mean, std) pair; Spark computes it once.
+    st = wide.select(F.struct(*[F.col(f) for f in features])).scalar()
+    return table.select(
+        *keep, *[((_num(f) - st[f]["mean"]) / st[f]["std"]).alias(f) for f in features]
     )
 
 
 def past_seasons(table: DataFrame) -> DataFrame:
     """Rows of seasons before the latest one."""
-    cur = table.agg(F.max("season").alias("_current"))
-    return table.crossJoin(F.broadcast(cur)).filter(F.col("season") < F.col("_current")).drop("_current")
+    return table.filter(F.col("season") < table.select(F.max("season")).scalar())
 
 
 def _stand_in_sql():

@@ -19,15 +19,12 @@ def season_split(table: DataFrame, seed: int = SEED, test_fraction: float = 0.5)
     current (latest) season exactly ceil(n * test_fraction) are test, chosen
     by a seeded hash order (same seed, same choice)."""
     base = table.select("id", "season")
-    cur = base.agg(F.max("season").alias("_current"))
-    tagged = base.crossJoin(F.broadcast(cur))
-    current = tagged.filter(F.col("season") == F.col("_current"))
-    n_test = current.agg(F.ceil(F.count(F.lit(1)) * F.lit(test_fraction)).alias("_n_test"))
+    # Scalar subqueries: one value each, computed once and inlined in the plan.
+    current = base.filter(F.col("season") == base.select(F.max("season")).scalar())
+    n_test = current.select(F.ceil(F.count(F.lit(1)) * F.lit(test_fraction))).scalar()
     draw = F.md5(F.concat(F.lit(str(seed)), F.lit(":"), F.col("id").cast("string")))
     ranked = number_within_groups(current.withColumn("_draw", draw), [], ["_draw", "id"], "_rank")
-    test_ids = ranked.crossJoin(F.broadcast(n_test)).filter(F.col("_rank") <= F.col("_n_test")).select(
-        "id", F.lit(True).alias("_test")
-    )
+    test_ids = ranked.filter(F.col("_rank") <= n_test).select("id", F.lit(True).alias("_test"))
     out = base.join(test_ids, "id", "left")
     return out.select("id", "season", F.coalesce(F.col("_test"), F.lit(False)).alias("is_test"))
 
@@ -69,8 +66,7 @@ def stratified_folds(rows: DataFrame, k: int, label: str = LABEL, order: tuple =
 
 def stand_in_folds(table: DataFrame, ks=(3, 5)) -> DataFrame:
     """Folds for k in ``ks`` over the rows of seasons before the latest one."""
-    cur = table.agg(F.max("season").alias("_current"))
-    past = table.crossJoin(F.broadcast(cur)).filter(F.col("season") < F.col("_current")).drop("_current")
+    past = table.filter(F.col("season") < table.select(F.max("season")).scalar())
     out = None
     for k in ks:
         part = stratified_folds(past, k).select(F.lit(k).alias("k"), "id", "fold")

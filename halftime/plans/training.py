@@ -196,10 +196,10 @@ class TrainingRun:
         acc = self.forest_report().select(F.lit("forest").alias("search"), F.col("precision").alias("test_accuracy"), "label").unionByName(
             self.mlp_report().select(F.lit("net").alias("search"), F.col("precision").alias("test_accuracy"), "label")
         ).filter(F.col("label") == "accuracy").drop("label")
-        return best.join(acc, "search").crossJoin(counts).select(
+        return best.join(acc, "search").select(
             F.col("search").alias("model"),
-            "train_rows",
-            "test_rows",
+            counts.select("train_rows").scalar().alias("train_rows"),
+            counts.select("test_rows").scalar().alias("test_rows"),
             F.col("mean_cv_accuracy").alias("best_cv_accuracy"),
             "test_accuracy",
             F.col("setting").alias("best_setting"),
