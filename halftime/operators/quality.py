@@ -20,9 +20,10 @@ def _stack(counts: DataFrame, table: str, checks: list[str]) -> DataFrame:
 def feed_quality_report(matches_norm: DataFrame, deliveries_norm: DataFrame) -> DataFrame:
     """Nine (table, check) counts; every check appears, 0 allowed.
 
-    The ball-side checks come from one aggregation over the feed joined to
-    the match arrival times; repeated copies from a second aggregation keyed
-    by the whole row (partial aggregation collapses copies map-side).
+    The ball feed is read once: rows are grouped by the whole row (partial
+    aggregation collapses copies map-side), each distinct row keeps its copy
+    count, and every ball-side check is a count weighted by it, after a join
+    of the distinct rows to the match arrival times.
     """
     m_counts = matches_norm.agg(
         F.count_if(F.col("winner").isNull()).alias("unresolved"),
@@ -30,26 +31,26 @@ def feed_quality_report(matches_norm: DataFrame, deliveries_norm: DataFrame) ->
         F.count_if(F.coalesce(~F.col("toss_decision").isin("bat", "field"), F.lit(True))).alias("bad_toss_decision"),
     )
     arrivals = matches_norm.select(F.col("id").alias("_id"), F.col("ingested_at").alias("_ingested"))
-    d = deliveries_norm.join(arrivals, deliveries_norm["match_id"] == arrivals["_id"], "left")
+    rows = deliveries_norm.groupBy(*deliveries_norm.columns).agg(F.count(F.lit(1)).alias("_n"))
+    d = rows.join(arrivals, rows["match_id"] == arrivals["_id"], "left")
+    n = F.col("_n")
+
+    def weighted(cond):
+        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).cast("bigint")
+
     d_counts = d.agg(
-        F.count_if(F.col("_id").isNull()).alias("orphan"),
-        F.count_if(F.col("ball").isNull()).alias("null_ball"),
-        F.count_if(F.col("batting_team").isNull()).alias("null_batting_team"),
-        F.count_if(F.col("_id").isNotNull() & (F.col("feed_ts") >= F.col("_ingested") + F.expr("INTERVAL 1 DAY"))).alias(
+        F.coalesce(F.sum(n - 1), F.lit(0)).cast("bigint").alias("repeat_copies"),
+        weighted(F.col("_id").isNull()).alias("orphan"),
+        weighted(F.col("ball").isNull()).alias("null_ball"),
+        weighted(F.col("batting_team").isNull()).alias("null_batting_team"),
+        weighted(F.col("_id").isNotNull() & (F.col("feed_ts") >= F.col("_ingested") + F.expr("INTERVAL 1 DAY"))).alias(
             "late_feed"
         ),
-        F.count_if(
-            F.coalesce(F.col("total_runs") != F.col("batsman_runs") + F.col("extra_runs"), F.lit(False))
-        ).alias("runs_mismatch"),
-    )
-    copies = (
-        deliveries_norm.groupBy(*deliveries_norm.columns)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("repeat_copies"))
+        weighted(F.col("total_runs") != F.col("batsman_runs") + F.col("extra_runs")).alias("runs_mismatch"),
     )
     return _stack(m_counts, "matches", ["unresolved", "late", "bad_toss_decision"]).unionByName(
         _stack(
-            d_counts.select(copies.select("repeat_copies").scalar().alias("repeat_copies"), "*"),
+            d_counts,
             "deliveries",
             ["repeat_copies", "orphan", "null_ball", "null_batting_team", "late_feed", "runs_mismatch"],
         )
