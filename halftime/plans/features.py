@@ -100,52 +100,69 @@ def innings_statistics(cells: DataFrame, sides: DataFrame) -> DataFrame:
     """Per resolved match: summary, team pressure and best-player figures.
 
     ``sides`` holds ``id, team1, team2`` of the resolved matches.
+
+    The cells are read once. One aggregation with three grouping sets builds
+    the match totals (by id), the team1 batting lines (by id and batter, only
+    balls where team1 batted) and the team2 bowling lines (by id and bowler,
+    only balls where team2 bowled); a second aggregation by id folds the lines
+    into their maxima and minimum. Separate branches per roll-up would each
+    scan and shuffle the ball cells again, since each prunes other columns.
     """
     j = cells.join(sides, cells["match_id"] == sides["id"], "inner").drop("match_id")
     t1_bat = F.col("batting_team") == F.col("team1")
     t2_bowl = F.col("bowling_team") == F.col("team2")
-    summary = j.groupBy("id").agg(
-        F.coalesce(F.sum("runs"), F.lit(0)).alias("total_runs"),
-        F.sum("legal").alias("balls"),
-        F.sum("wkts").alias("wickets"),
-        F.sum("wides").alias("total_wides"),
-        F.sum("noballs").alias("total_noballs"),
-        F.sum(F.when(t1_bat, F.col("fours"))).alias("total_fours"),
-        F.sum(F.when(t1_bat, F.col("sixes"))).alias("total_sixes"),
-        F.sum(F.when(t2_bowl, F.col("dots"))).alias("total_dot_balls"),
-    )
-    bat_lines = (
-        j.filter(t1_bat & F.col("batter").isNotNull())
-        .groupBy("id", "batter")
-        .agg(
-            F.coalesce(F.sum("bat_runs"), F.lit(0)).alias("r"),
-            F.sum("fours").alias("f"),
-            F.sum("sixes").alias("s"),
-        )
-    )
-    best_bat = bat_lines.groupBy("id").agg(
-        F.max("r").alias("best_bat_runs"),
-        F.max("f").alias("max_fours"),
-        F.max("s").alias("max_sixes"),
-        F.max((F.col("r") >= 100).cast("int")).alias("century_hit"),
-        F.max(((F.col("r") >= 50) & (F.col("r") < 100)).cast("int")).alias("half_century_hit"),
+    keyed = j.select(
+        "id",
+        F.when(t1_bat, F.col("batter")).alias("bat_key"),
+        F.when(t2_bowl, F.col("bowler")).alias("bowl_key"),
+        "runs",
+        "bat_runs",
+        "fours",
+        "sixes",
+        "dots",
+        "wkts",
+        "balls_all",
+        "legal",
+        "wides",
+        "noballs",
+        F.when(t1_bat, F.col("fours")).alias("t1_fours"),
+        F.when(t1_bat, F.col("sixes")).alias("t1_sixes"),
+        F.when(t2_bowl, F.col("dots")).alias("t2_dots"),
     )
-    bowl_lines = (
-        j.filter(t2_bowl & F.col("bowler").isNotNull())
-        .groupBy("id", "bowler")
-        .agg(
-            F.sum("wkts").alias("w"),
-            F.sum("dots").alias("d"),
-            F.coalesce(F.sum("runs"), F.lit(0)).alias("r"),
-            F.sum("balls_all").alias("b"),
-        )
+    sets = [[F.col("id")], [F.col("id"), F.col("bat_key")], [F.col("id"), F.col("bowl_key")]]
+    measures = ["runs", "bat_runs", "fours", "sixes", "dots", "wkts", "balls_all", "legal", "wides", "noballs", "t1_fours", "t1_sixes", "t2_dots"]
+    lines = keyed.groupingSets(sets, "id", "bat_key", "bowl_key").agg(
+        F.grouping("bat_key").alias("_no_bat"),
+        F.grouping("bowl_key").alias("_no_bowl"),
+        *[F.sum(c).alias(c) for c in measures],
     )
-    best_bowl = bowl_lines.groupBy("id").agg(
-        F.max("w").alias("best_bowl_wkts"),
-        F.max("d").alias("best_dot_balls"),
-        min_ignoring_nan(economy(F.col("r"), F.col("b"))).alias("best_economy"),
+    is_match = (F.col("_no_bat") == 1) & (F.col("_no_bowl") == 1)
+    is_bat = (F.col("_no_bat") == 0) & F.col("bat_key").isNotNull()
+    is_bowl = (F.col("_no_bowl") == 0) & F.col("bowl_key").isNotNull()
+
+    def of_match(c):
+        return F.max(F.when(is_match, c))
+
+    bat_runs = F.coalesce(F.col("bat_runs"), F.lit(0))
+    bowl_runs = F.coalesce(F.col("runs"), F.lit(0))
+    return lines.groupBy("id").agg(
+        of_match(F.coalesce(F.col("runs"), F.lit(0))).alias("total_runs"),
+        of_match(F.col("legal")).alias("balls"),
+        of_match(F.col("wkts")).alias("wickets"),
+        of_match(F.col("wides")).alias("total_wides"),
+        of_match(F.col("noballs")).alias("total_noballs"),
+        of_match(F.col("t1_fours")).alias("total_fours"),
+        of_match(F.col("t1_sixes")).alias("total_sixes"),
+        of_match(F.col("t2_dots")).alias("total_dot_balls"),
+        F.max(F.when(is_bat, bat_runs)).alias("best_bat_runs"),
+        F.max(F.when(is_bat, F.col("fours"))).alias("max_fours"),
+        F.max(F.when(is_bat, F.col("sixes"))).alias("max_sixes"),
+        F.max(F.when(is_bat, (bat_runs >= 100).cast("int"))).alias("century_hit"),
+        F.max(F.when(is_bat, ((bat_runs >= 50) & (bat_runs < 100)).cast("int"))).alias("half_century_hit"),
+        F.max(F.when(is_bowl, F.col("wkts"))).alias("best_bowl_wkts"),
+        F.max(F.when(is_bowl, F.col("dots"))).alias("best_dot_balls"),
+        min_ignoring_nan(F.when(is_bowl, economy(bowl_runs, F.col("balls_all")))).alias("best_economy"),
     )
-    return summary.join(best_bat, "id", "left").join(best_bowl, "id", "left")
 
 
 def checked_resolved(matches: DataFrame) -> DataFrame:
