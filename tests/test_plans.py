@@ -43,3 +43,9 @@ def test_feature_table_has_no_cartesian_product(spark, sf001):
 def test_season_split_uses_scalar_subqueries(spark, sf001):
     plan = _plan(jobs.season_split(spark, sf001))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_feature_table_reads_the_ball_feed_once(spark, sf001):
+    """One scan and one shuffle of the ball cells feed every roll-up."""
+    plan = _plan(jobs.build_feature_table(spark, sf001))
+    assert len(_scan_lines(plan, "deliveries")) == 1
