@@ -86,21 +86,41 @@ def mix_thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
     return store(plan.drop("rest"))
 
 
+def _measure(documents: DataFrame) -> DataFrame:
+    size = F.coalesce(F.regexp_count(F.col("text"), F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
+    return store(documents.select("doc_id", "source", size.alias("size"), document_hash().alias("hash")))
+
+
+def _plan(sized: DataFrame, weights: tuple[float, ...], total_share: float, max_repeat: float) -> DataFrame:
+    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    return mix_thresholds(sized, source_targets(totals, weights, total_share, max_repeat)).withColumnRenamed("source", "_source")
+
+
+def _copies():
+    return F.col("passes") + F.when(F.col("hash") < F.col("threshold"), 1).otherwise(0)
+
+
 def mix_documents(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_share: float = 1.5, max_repeat: float = 2.0) -> DataFrame:
-    """doc_id, size, source, source_size, target, copies and taken of every document.
+    """doc_id, source, size, source_size, target, copies and taken of every document.
 
     Size is the number of words (a null or blank text has none). A document is
     taken ``copies`` times: the whole passes over its source, once more if its
     hash lies below the threshold. Rows with one doc_id share a hash and are
     taken alike. An empty table gives an empty result.
     """
-    size = F.coalesce(F.regexp_count(F.col("text"), F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
-    sized = store(documents.select("doc_id", "source", size.alias("size"), document_hash().alias("hash")))
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    plan = mix_thresholds(sized, source_targets(totals, weights, total_share, max_repeat))
-    mixed = sized.join(plan.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
-    copies = F.col("passes") + F.when(F.col("hash") < F.col("threshold"), 1).otherwise(0)
-    return mixed.select("doc_id", "size", "source", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"), "hash")
+    sized = _measure(documents)
+    mixed = sized.join(_plan(sized, weights, total_share, max_repeat), F.col("source").eqNullSafe(F.col("_source")))
+    return mixed.select("doc_id", "source", "size", "source_size", "target", _copies().alias("copies"), (_copies() * F.col("size")).alias("taken"))
+
+
+def take_copies(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_share: float = 1.5, max_repeat: float = 2.0) -> DataFrame:
+    """The rows of ``documents``, each as often as the mix takes it."""
+    plan = _plan(_measure(documents), weights, total_share, max_repeat).select("_source", "passes", "threshold")
+    names = [documents[c] for c in documents.columns]
+    mixed = documents.join(plan, documents["source"].eqNullSafe(F.col("_source")))
+    copies = F.col("passes") + F.when(document_hash() < F.col("threshold"), 1).otherwise(0)
+    mixed = mixed.withColumn("_copies", copies.cast("int")).where("_copies > 0")
+    return mixed.select(*names, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")).drop("_copy")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

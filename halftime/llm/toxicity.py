@@ -155,7 +155,10 @@ def _count_terms(batches):
             stems = {w[:n] + "*" for w in words for n in STEM_LENGTHS if len(w) >= n}
             counts[int(toxic)].update(words | stems)
     for toxic, found in counts.items():
-        yield pd.DataFrame({"term": list(found), "toxic": toxic, "documents": list(found.values())})
+        terms, documents = list(found), list(found.values())
+        for low in range(0, len(terms), 10_000):
+            part = slice(low, low + 10_000)
+            yield pd.DataFrame({"term": pd.Series(terms[part], dtype=object), "toxic": toxic, "documents": documents[part]})
 
 
 def learn_terms(sample: DataFrame, max_terms: int = MAX_TERMS) -> list[str]:
