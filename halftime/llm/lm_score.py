@@ -90,7 +90,7 @@ def backoff_logs(totals: np.ndarray, ending: list[np.ndarray], first: np.ndarray
 
     def others(gram: np.ndarray) -> np.ndarray:
         """Occurrences of each word's n-gram in other documents."""
-        own, inverse, counts = np.unique(owner * len(totals) + gram, return_inverse=True, return_counts=True)
+        own, inverse, counts = np.unique(owner * (len(totals) + 1) + gram + 1, return_inverse=True, return_counts=True)
         return totals[gram] - counts[inverse]
 
     score = np.zeros(words)

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halftime.llm.groups import limited_batches
 from halftime.llm.tables import read_table, store
 from halftime.llm.words import mix, run_hashes, split_words
 
@@ -65,16 +66,14 @@ def anchored_windows(texts: pa.Array, window: int):
     return owner[starts], at[starts] - first[owner[starts]], anchors[starts], packed
 
 
-def _file_windows(window: int, texts_at_once: int = 1000):
+def _file_windows(window: int):
     def file(batches):
-        for whole in batches:
-            for low in range(0, whole.num_rows, texts_at_once):
-                batch = whole.slice(low, texts_at_once)
-                owner, at, anchors, prints = anchored_windows(batch.column(2), window)
-                take = pa.array(owner, pa.int64())
-                yield pa.RecordBatch.from_pydict(
-                    {"anchor": pa.array(anchors.view(np.int64)), "doc_id": batch.column(0).take(take), "tag": batch.column(1).take(take), "at": pa.array(at, pa.int32()), "prints": prints}
-                )
+        for batch in limited_batches(batches, 2):
+            owner, at, anchors, prints = anchored_windows(batch.column(2), window)
+            take = pa.array(owner, pa.int64())
+            yield pa.RecordBatch.from_pydict(
+                {"anchor": pa.array(anchors.view(np.int64)), "doc_id": batch.column(0).take(take), "tag": batch.column(1).take(take), "at": pa.array(at, pa.int32()), "prints": prints}
+            )
 
     return file
 

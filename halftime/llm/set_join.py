@@ -10,8 +10,9 @@ document's inverted lists.
    several of them. Rarity comes from a table of fixed size that counts all
    n-grams of the corpus by hash bucket; any order gives the same links, a good
    one keeps the lists of common passages out of the postings.
-3. Documents too few of whose postings occur elsewhere have no partner. What
-   is left is small and meets in blocks: one for each smallest document of a
+3. Documents fewer than half of whose postings occur elsewhere have no partner,
+   so n-grams that a growing corpus repeats by chance let few through. What is
+   left is small and meets in blocks: one for each smallest document of a
    posting list. Every linked pair shares a list and so a block.
 4. Inside a block DivideSkip answers each document's T-occurrence query: merge
    its short inverted lists, keep candidates that occur often enough in them,
@@ -29,8 +30,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from halftime.llm.bloom import BloomFilter
 from halftime.llm.components import connected_components
-from halftime.llm.groups import sorted_groups
+from halftime.llm.groups import limited_batches, sorted_groups
 from halftime.llm.tables import read_table, store
 from halftime.llm.words import run_hashes, split_words
 
@@ -61,7 +63,7 @@ def gram_sets(texts: pa.Array, length: int) -> list[np.ndarray]:
 def _count_buckets(length: int):
     def count(batches):
         counts = np.zeros(1 << BUCKET_BITS, np.int64)
-        for batch in batches:
+        for batch in limited_batches(batches, 0):
             runs = run_hashes(split_words(batch.column(0), lower=True).hashes, length)
             counts += np.bincount((runs >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), minlength=len(counts))
         parts = [part.tobytes() for part in counts.reshape(SLICES, -1)]
@@ -90,17 +92,17 @@ def spare(n, percent: int):
 
 def _profile(length: int, percent: int, order: np.ndarray):
     def profile(batches):
-        for batch in batches:
+        for batch in limited_batches(batches, 1):
             sizes, digests, postings, needed = [], [], [], []
             for grams in gram_sets(batch.column(1), length):
                 n = len(grams)
                 sizes.append(n)
                 digests.append(hashlib.blake2b(grams.tobytes(), digest_size=16).digest())
                 rank = order[(grams >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)]
-                count = min(n, spare(n, percent) + spare(n, percent) // 3)
+                count = min(n, 2 * spare(n, percent))
                 postings.append(grams[np.lexsort((grams, rank))[:count]].view(np.int64))
                 # The smallest possible partner decides how many postings must be shared.
-                needed.append(1 + spare(-(-percent * n // 100), percent) // 3)
+                needed.append(1 + spare(-(-percent * n // 100), percent))
             yield pa.RecordBatch.from_pydict(
                 {
                     "doc_id": batch.column(0), "n": pa.array(sizes, pa.int64()), "digest": pa.array(digests, pa.binary()),
@@ -113,9 +115,9 @@ def _profile(length: int, percent: int, order: np.ndarray):
 
 def _sets(length: int):
     def sets(batches):
-        for batch in batches:
+        for batch in limited_batches(batches, 1):
             found = [s.tobytes() for s in gram_sets(batch.column(1), length)]
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0), "grams": pa.array(found, pa.binary())})
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0), "grams": pa.array(found, pa.binary()), "places": batch.column(2)})
 
     return sets
 
@@ -204,18 +206,26 @@ def join_similar(documents: DataFrame, gram_words: int = 5, percent: int = 80, c
     same = Window.partitionBy("gram")
     postings = single.select("doc_id", "digest", "n", "needed", F.explode("postings").alias("gram"))
     postings = postings.withColumns({"leader": F.min("doc_id").over(same), "others": F.count("*").over(same) - 1}).where("others > 0")
-    able = postings.groupBy("doc_id", "digest", "n").agg(F.count("*").alias("shared"), F.max("needed").alias("needed"), F.collect_set("leader").alias("leaders"))
-    able = store(able.where("shared >= needed").select("doc_id", "n", "leaders"))
+    found = postings.groupBy("doc_id", "digest", "n", "needed", "leader").agg(F.count("*").alias("lists"))
+    mine = Window.partitionBy("doc_id", "digest")
+    fewest = mine.orderBy("lists", "leader").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = found.withColumns({"shared": F.sum("lists").over(mine), "so_far": F.sum("lists").over(fewest)})
+    # Partners share ``needed`` lists or more. Each may leave out fewer than half
+    # of these, the leaders it meets in fewest lists, and one is still in common.
+    members = store(found.where("shared >= needed and 2 * so_far > needed - 1").select("doc_id", "n", F.col("leader").alias("block")).distinct())
 
-    texts = documents.join(able.select("doc_id").distinct(), "doc_id", "left_semi").distinct()
-    sets = store(texts.mapInArrow(_sets(gram_words), "doc_id long, grams binary"))
-    members = able.select("doc_id", "n", F.explode("leaders").alias("block"))
     blocks = members.groupBy("block").agg(F.count("*").alias("members"), F.ceil(F.sum("n") / chunk_grams).cast("int").alias("chunks"))
     members = members.join(blocks.where("members > 1"), "block").select("doc_id", "block", "chunks").distinct()
     members = members.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int"))
     members = members.withColumn("other", F.explode(F.expr("sequence(0, chunks - 1)")))
-    members = members.select("doc_id", "block", "chunk", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"))
-    meeting = members.join(sets, "doc_id").repartition("block", "low", "high").sortWithinPartitions("block", "low", "high", "doc_id")
+    place = F.struct("block", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"), "chunk")
+    places = store(members.groupBy("doc_id").agg(F.collect_list(place).alias("places")))
+
+    # The filter keeps texts without a possible partner out of the join's shuffle.
+    wanted = BloomFilter(places.select("doc_id"))
+    texts = documents.where(wanted.may_hold("doc_id")).join(places, "doc_id")
+    sets = texts.select("doc_id", "text", "places").mapInArrow(_sets(gram_words), f"doc_id long, grams binary, places {places.schema['places'].dataType.simpleString()}")
+    meeting = sets.select("doc_id", "grams", F.inline("places")).repartition("block", "low", "high").sortWithinPartitions("block", "low", "high", "doc_id")
     links = meeting.mapInArrow(_search(percent), "a long, b long")
 
     groups = connected_components(copies.unionByName(links)).withColumnRenamed("id", "doc_id")

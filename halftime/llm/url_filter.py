@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halftime.llm.bloom import BloomFilter
 from halftime.llm.tables import read_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -59,27 +60,6 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _block(key: Column, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
-
-
-def _bits(key: Column) -> Column:
-    """Four of the block's 64 bits, from a second hash."""
-    second = F.xxhash64(key, F.lit(1))
-    one = F.lit(1).cast("long")
-    masks = [F.call_function("shiftleft", one, F.pmod(F.shiftright(second, shift), F.lit(64)).cast("int")) for shift in (0, 6, 12, 18)]
-    return masks[0].bitwiseOR(masks[1]).bitwiseOR(masks[2]).bitwiseOR(masks[3])
-
-
-def bloom_blocks(keys: DataFrame, column: str, max_blocks: int = 1 << 20) -> tuple[DataFrame, int]:
-    """The filter as one row with an array of 64-bit blocks, about 16 bits a key."""
-    blocks = min(max_blocks, max(16, keys.count() // 4 + 1))
-    filled = keys.groupBy(_block(F.col(column), blocks).alias("block")).agg(F.bit_or(_bits(F.col(column))).alias("bits"))
-    whole = keys.sparkSession.range(blocks).select(F.col("id").cast("int").alias("block")).join(filled, "block", "left")
-    words = whole.agg(F.array_sort(F.collect_list(F.struct("block", F.coalesce("bits", F.lit(0).cast("long")).alias("bits")))).alias("words"))
-    return words.select(F.col("words.bits").alias("words")), blocks
-
-
 def filter_urls(urls: DataFrame, rules: DataFrame, id_column: str = "page_id", url_column: str = "url", max_blocks: int = 1 << 20) -> DataFrame:
     """Judge every URL: id, host, path, the deciding rule (or null) and verdict.
 
@@ -95,7 +75,7 @@ def filter_urls(urls: DataFrame, rules: DataFrame, id_column: str = "page_id", u
     rules = rules.withColumn("key", F.concat("rule_host", F.lit("\n"), "rule_path"))
     # Distinct lengths are bounded by the longest path, however long the list is.
     lengths = sorted(r[0] for r in rules.select(F.length("rule_path")).distinct().collect())
-    words, blocks = bloom_blocks(rules, "key", max_blocks)
+    listed_keys = BloomFilter(rules.select("key"), max_blocks)
 
     pages = urls.select(F.col(id_column).alias("page"), F.col(url_column).alias("url"))
     pages = pages.groupBy("page", "url").agg(F.count("*").alias("copies"))
@@ -105,8 +85,7 @@ def filter_urls(urls: DataFrame, rules: DataFrame, id_column: str = "page_id", u
     prefixes = F.array_distinct(F.filter(F.array(*[F.when(F.length("path") >= n, F.expr(f"left(path, {n})")) for n in lengths] or [F.lit(None).cast("string")]), lambda p: p.isNotNull()))
     forms = F.flatten(F.transform(hosts, lambda h: F.transform(prefixes, lambda p: F.concat(h, F.lit("\n"), p))))
     pages = pages.select("page", "url", "copies", "host", "path", F.posexplode_outer(forms).alias("form", "key"))
-    possible = F.get(words.scalar(), _block(F.col("key"), blocks)).bitwiseAND(_bits(F.col("key"))) == _bits(F.col("key"))
-    pages = pages.withColumn("key", F.when(possible, F.col("key")))
+    pages = pages.withColumn("key", F.when(listed_keys.may_hold("key"), F.col("key")))
     # One row stays for a page without any possible hit.
     pages = pages.where("key is not null or coalesce(form, 0) = 0")
 
