@@ -5,6 +5,8 @@ go under the shared folder of the session (``spark.checkpoint.dir``)."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from halftime import storage
@@ -441,32 +443,33 @@ def score_scenarios(spark, data_dir):
 # --- live jobs (Structured Streaming) -------------------------------------------------
 #
 # Each job streams its raw table, keeps its progress and state in a folder
-# tied to the input tables and the code version, and returns the current
-# result. Calling a job again resumes from that progress: rows already
+# named after the stream and its source, and returns the current result. New
+# files in the source continue the stream. Calling a job again resumes from that progress: rows already
 # counted are not counted again.
 
 
-def _stream_dir(spark, data_dir, name, tables):
-    return work_dir(spark, "streams", name, input_key(spark, data_dir, tables))
+def _stream_dir(spark, data_dir, name):
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return work_dir(spark, "streams", name, source)
 
 
 def live_innings_stream(spark, data_dir):
-    out = _stream_dir(spark, data_dir, "innings", ("deliveries",))
+    out = _stream_dir(spark, data_dir, "innings")
     return live.live_innings_stream(spark, table_path(data_dir, "deliveries"), out)
 
 
 def live_batter_stream(spark, data_dir):
-    out = _stream_dir(spark, data_dir, "batters", ("deliveries",))
+    out = _stream_dir(spark, data_dir, "batters")
     return live.live_batter_stream(spark, table_path(data_dir, "deliveries"), out)
 
 
 def delivery_dedup_stream(spark, data_dir):
-    out = _stream_dir(spark, data_dir, "clean_balls", ("deliveries",))
+    out = _stream_dir(spark, data_dir, "clean_balls")
     return live.delivery_dedup_stream(spark, table_path(data_dir, "deliveries"), out)
 
 
 def standings_stream(spark, data_dir):
-    out = _stream_dir(spark, data_dir, "standings", ("matches",))
+    out = _stream_dir(spark, data_dir, "standings")
     return live.standings_stream(spark, table_path(data_dir, "matches"), out)
 
 
@@ -488,8 +491,7 @@ def scenario_scorer(spark, data_dir):
 
 def scenario_scoring_stream(spark, data_dir):
     """Scored scenarios (one row each); rejects lie in ``rejected`` beside them."""
-    tables = ("scenarios", "matches", "deliveries", "home_grounds")
-    out = _stream_dir(spark, data_dir, "scenarios", tables)
+    out = _stream_dir(spark, data_dir, "scenarios")
     scored, _ = live.scenario_scoring_stream(spark, table_path(data_dir, "scenarios"), out, scenario_scorer(spark, data_dir))
     if scored is None:
         return spark.createDataFrame([], live.SCORED_SCHEMA)

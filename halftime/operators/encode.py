@@ -11,25 +11,33 @@ from halftime.operators.numbering import number_within_groups
 from halftime.operators.sqlparts import NM
 
 
+def _team_names(resolved: DataFrame) -> DataFrame:
+    t1 = resolved.select(require_not_null(F.col("team1"), "resolved match without team1").alias("label"))
+    t2 = resolved.select(require_not_null(F.col("team2"), "resolved match without team2").alias("label"))
+    tw = resolved.select(F.col("toss_winner").alias("label")).filter(F.col("label").isNotNull())
+    return t1.unionAll(t2).unionAll(tw).withColumn("kind", F.lit("team"))
+
+
+def _venue_names(resolved: DataFrame) -> DataFrame:
+    label = require_not_null(F.col("venue"), "resolved match without venue")
+    return resolved.select(label.alias("label"), F.lit("venue").alias("kind"))
+
+
+def _numbered(names: DataFrame) -> DataFrame:
+    """Labels numbered 0..n-1 per kind in code-point order (Spark compares
+    strings as UTF-8 bytes, which is code-point order)."""
+    numbered = number_within_groups(names.distinct(), ["kind"], ["label"], "_rank")
+    return numbered.select("kind", (F.col("_rank") - 1).cast("int").alias("id"), "label")
+
+
 def vocabularies(resolved: DataFrame) -> DataFrame:
     """``kind, id, label`` for both vocabularies of the resolved matches.
 
     kind 'team': distinct team1, team2 and non-null toss_winner names; kind
-    'venue': distinct venue spellings. Labels are numbered 0..n-1 per kind in
-    code-point order (Spark compares strings as UTF-8 bytes, which is
-    code-point order), in one numbering pass for both kinds. A null team1,
+    'venue': distinct venue spellings; numbered in one pass. A null team1,
     team2 or venue stops the job.
     """
-    t1 = resolved.select(require_not_null(F.col("team1"), "resolved match without team1").alias("label"))
-    t2 = resolved.select(require_not_null(F.col("team2"), "resolved match without team2").alias("label"))
-    tw = resolved.select(F.col("toss_winner").alias("label")).filter(F.col("label").isNotNull())
-    teams = t1.unionAll(t2).unionAll(tw).withColumn("kind", F.lit("team"))
-    venues = resolved.select(
-        require_not_null(F.col("venue"), "resolved match without venue").alias("label"), F.lit("venue").alias("kind")
-    )
-    distinct = teams.unionByName(venues).distinct()
-    numbered = number_within_groups(distinct, ["kind"], ["label"], "_rank")
-    return numbered.select("kind", (F.col("_rank") - 1).cast("int").alias("id"), "label")
+    return _numbered(_team_names(resolved).unionByName(_venue_names(resolved)))
 
 
 def of_kind(vocabs: DataFrame, kind: str) -> DataFrame:
@@ -38,7 +46,7 @@ def of_kind(vocabs: DataFrame, kind: str) -> DataFrame:
 
 def team_vocabulary(resolved: DataFrame) -> DataFrame:
     """The team vocabulary (``id, label``) of the resolved matches."""
-    return of_kind(vocabularies(resolved), "team")
+    return of_kind(_numbered(_team_names(resolved)), "team")
 
 
 TEAM_VOCABULARY_SQL = f"""WITH {NM},
@@ -49,7 +57,7 @@ SELECT CAST(row_number() OVER (ORDER BY label) - 1 AS INTEGER) AS id, label FROM
 
 def venue_vocabulary(resolved: DataFrame) -> DataFrame:
     """The venue vocabulary (``id, label``): each spelling is its own entry."""
-    return of_kind(vocabularies(resolved), "venue")
+    return of_kind(_numbered(_venue_names(resolved)), "venue")
 
 
 def _lookup(df: DataFrame, vocab: DataFrame, column: str, id_name: str) -> DataFrame:

@@ -111,19 +111,29 @@ def _fold_counts(per_fold: dict, k: int, held_out: int | None) -> dict:
     return out
 
 
-def cross_validate(train: DataFrame, k: int, fold_col: str, candidates: list[dict], make_fit, parallelism: int) -> list[float]:
-    """Mean held-out accuracy per candidate over ``k`` folds."""
+def cross_validate(train: DataFrame, k: int, fold_col: str, candidates: list[dict], make_fit, parallelism: int, known: dict | None = None, save=None) -> list[float]:
+    """Mean held-out accuracy per candidate over ``k`` folds.
+
+    ``known`` holds accuracies by (candidate, fold) from an earlier, stopped
+    search; ``save(candidate, fold, accuracy)`` is told each new one at once.
+    """
     per_fold = _class_counts(train, fold_col)
-    tasks = [(ci, i) for ci in range(len(candidates)) for i in range(k)]
+    known = known or {}
+    tasks = [(ci, i) for ci in range(len(candidates)) for i in range(k) if (ci, i) not in known]
+    # The largest forests first, so none is left to run alone at the end.
+    tasks.sort(key=lambda t: -candidates[t[0]].get("n_estimators", 0))
 
     def run(task):
         ci, i = task
         fitting = train.filter(F.col(fold_col) != i)
         held = train.filter(F.col(fold_col) == i)
         model = make_fit(candidates[ci], fitting, _fold_counts(per_fold, k, i))
-        return ci, _accuracy(model, held)
+        accuracy = _accuracy(model, held)
+        if save:
+            save(ci, i, accuracy)
+        return ci, accuracy
 
-    scores: dict[int, list[float]] = {ci: [] for ci in range(len(candidates))}
+    scores: dict[int, list[float]] = {ci: [a for (c, _), a in sorted(known.items()) if c == ci] for ci in range(len(candidates))}
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         for ci, acc in pool.map(run, tasks):
             scores[ci].append(acc)

@@ -74,6 +74,18 @@ class TrainingRun:
         self._mark_done(attempt)
         return attempt
 
+    def _fold_scores(self, search_name: str):
+        """Accuracies a stopped search has left, and a function that adds one."""
+        path = os.path.join(self.root, f"{search_name}_scores")
+        parts = [p for p in storage.list_dirs(self.spark, path) if storage.finished(self.spark, p)]
+        rows = self.spark.read.parquet(*parts).collect() if parts else []
+
+        def save(candidate: int, fold: int, accuracy: float) -> None:
+            row = self.spark.createDataFrame([(candidate, fold, accuracy)], "candidate int, fold int, accuracy double")
+            row.coalesce(1).write.parquet(os.path.join(path, uuid.uuid4().hex))
+
+        return {(r.candidate, r.fold): r.accuracy for r in rows}, save
+
     # --- stages -------------------------------------------------------------
 
     def features(self) -> DataFrame:
@@ -109,7 +121,7 @@ class TrainingRun:
             cands = search.sample_candidates(FOREST_GRID, FOREST_CANDIDATES, self.seed)
             frame = self._cv_frame(self.train_rows(), FOREST_FOLDS)
             try:
-                means = search.cross_validate(frame, FOREST_FOLDS, "_fold", cands, search.fit_forest, self.parallelism)
+                means = search.cross_validate(frame, FOREST_FOLDS, "_fold", cands, search.fit_forest, self.parallelism, *self._fold_scores("forest"))
                 rows = search.forest_rows(cands, means)
                 best = min(range(len(cands)), key=lambda i: (-means[i], i))
                 totals = {int(r["label"]): r["count"] for r in frame.groupBy("label").count().collect()}
@@ -139,7 +151,7 @@ class TrainingRun:
             train = self.train_rows()
             frame = self._cv_frame(train, MLP_FOLDS, features=self.scaled(train))
             try:
-                means = search.cross_validate(frame, MLP_FOLDS, "_fold", cands, search.fit_mlp, self.parallelism)
+                means = search.cross_validate(frame, MLP_FOLDS, "_fold", cands, search.fit_mlp, self.parallelism, *self._fold_scores("net"))
                 rows = search.mlp_rows(cands, means)
                 best = min(range(len(cands)), key=lambda i: (-means[i], i))
                 model = search.fit_mlp(cands[best], frame, {})

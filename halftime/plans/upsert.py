@@ -142,7 +142,9 @@ class FeatureTableStore:
         redone_cells = merge_cells(old_cells.join(by_match, "match_id", "left_semi"), new_cells)
         cells = self._write(version, "cells", kept_cells.unionByName(redone_cells))
 
-        all_matches = self._write(version, "matches", old_matches.unionByName(matches.select(*old_matches.columns)))
+        # A match that is sent again replaces its earlier row.
+        kept_matches = old_matches.join(matches.select("id").distinct(), "id", "left_anti").select(*old_matches.columns)
+        all_matches = self._write(version, "matches", kept_matches.unionByName(matches.select(*old_matches.columns)))
         sides = checked_resolved(all_matches).select("id", "team1", "team2").join(touched, "id", "left_semi")
         redone_stats = innings_statistics(cells.join(by_match, "match_id", "left_semi"), sides)
         stats = self._write(version, "stats", old_stats.join(touched, "id", "left_anti").unionByName(redone_stats))
