@@ -393,6 +393,14 @@ def mlp_search(spark, data_dir):
     return candidates.drop("setting").orderBy("candidate_id")
 
 
+def forest_fit_score(spark, data_dir):
+    return training_run(spark, data_dir).single_forest()
+
+
+def mlp_fit_score(spark, data_dir):
+    return training_run(spark, data_dir).nets_by_activation()
+
+
 def best_candidate(spark, data_dir):
     return training_run(spark, data_dir).best_candidates()
 

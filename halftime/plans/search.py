@@ -1,33 +1,22 @@
-"""Randomised model search with stratified cross-validation, on Spark ML.
-
-* Candidates are distinct grid combinations drawn without replacement in a
-  seeded hash order (same seed, same draw).
-* Every (candidate, fold) fit is a distributed Spark ML fit on the rows of
-  the other folds, scored by plain accuracy on the held-out fold; fits run
-  concurrently from a thread pool, like ``CrossValidator(parallelism=...)``.
-* The forest is fitted with the season weight as row weight (times the
-  balanced class weight of the fitting rows where a candidate asks for it);
-  scoring is unweighted.
-* The net is Spark's multilayer perceptron on standardised features.
+"""Randomised model search with stratified cross-validation.
+
+Candidates are distinct grid combinations drawn without replacement in a seeded
+hash order (same seed, same draw). Each is fitted once for every fold, on the
+rows of the other folds, and scored by plain accuracy on the held-out one. All
+fits of a search run side by side, see ``forest`` and ``net``.
 """
 
 from __future__ import annotations
 
 import hashlib
 import itertools
-import math
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.classification import MultilayerPerceptronClassifier, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from halftime.config import FEATURES, SEED
-
-# Spark's random forest accepts depths up to 30; an unlimited depth maps to it.
-MAX_TREE_DEPTH = 30
+from halftime.config import SEED
+from halftime.plans.forest import Fit
 
 
 def sample_candidates(grid: dict, n: int, seed: int = SEED) -> list[dict]:
@@ -49,122 +38,23 @@ def setting_text(candidate: dict) -> str:
     return ", ".join(f"{k}={_text(v)}" for k, v in candidate.items())
 
 
-def assemble(df: DataFrame, columns=FEATURES, out: str = "features") -> DataFrame:
-    """Feature vector in the declared order (booleans count as 0/1)."""
-    cast = df.withColumns({c: F.col(c).cast("double") for c in columns})
-    return VectorAssembler(inputCols=list(columns), outputCol=out, handleInvalid="keep").transform(cast)
-
-
-def fit_partitions(rows: int, rows_per_partition: int = 200_000) -> int:
-    """Partitions for a training frame: few for small frames (less task
-    overhead per iteration), more as it grows."""
-    return max(1, math.ceil(rows / rows_per_partition))
-
-
-def forest_estimator(c: dict, weight_col: str) -> RandomForestClassifier:
-    depth = MAX_TREE_DEPTH if c["max_depth"] is None else int(c["max_depth"])
-    return RandomForestClassifier(
-        featuresCol="features",
-        labelCol="label",
-        weightCol=weight_col,
-        numTrees=int(c["n_estimators"]),
-        maxDepth=depth,
-        featureSubsetStrategy=c["max_features"],
-        bootstrap=bool(c["bootstrap"]),
-        # A node with fewer than s rows is not split; children then hold at
-        # least about s / 2 rows each.
-        minInstancesPerNode=max(1, math.ceil(int(c["min_samples_split"]) / 2)),
-        seed=SEED,
-        cacheNodeIds=True,
-        maxMemoryInMB=1024,
-    )
-
-
-def _weights(df: DataFrame, balanced: bool, counts: dict) -> DataFrame:
-    """``_w`` = season weight, times n / (2 * n_class) of the fitting rows when balanced."""
-    w = F.col("season_weight").cast("double")
-    if balanced:
-        n = sum(counts.values())
-        m0 = n / (2.0 * counts.get(0, 1)) if counts.get(0) else 0.0
-        m1 = n / (2.0 * counts.get(1, 1)) if counts.get(1) else 0.0
-        w = w * F.when(F.col("label") == 0, F.lit(m0)).otherwise(F.lit(m1))
-    return df.withColumn("_w", w)
-
-
-def _accuracy(model, rows: DataFrame) -> float:
-    pred = model.transform(rows)
-    value = pred.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
-    return float(value) if value is not None else 0.0
-
-
-def _class_counts(train: DataFrame, fold_col: str) -> dict:
-    """{(fold, label): rows} - at most folds x 2 entries."""
-    rows = train.groupBy(fold_col, "label").count().collect()
-    return {(r[fold_col], int(r["label"])): r["count"] for r in rows}
-
-
-def _fold_counts(per_fold: dict, k: int, held_out: int | None) -> dict:
-    out = {0: 0, 1: 0}
-    for (fold, label), n in per_fold.items():
-        if fold != held_out:
-            out[label] += n
-    return out
+def fold_fits(candidates: list[dict], folds: int) -> list[Fit]:
+    """One fit for each candidate and held-out fold."""
+    return [Fit(c, held_out=fold) for c in candidates for fold in range(folds)]
 
 
-def cross_validate(train: DataFrame, k: int, fold_col: str, candidates: list[dict], make_fit, parallelism: int, known: dict | None = None, save=None) -> list[float]:
-    """Mean held-out accuracy per candidate over ``k`` folds.
+def mean_accuracies(predictions: DataFrame, candidates: int, folds: int) -> list[float]:
+    """Mean over the folds of each candidate's accuracy on held-out rows.
 
-    ``known`` holds accuracies by (candidate, fold) from an earlier, stopped
-    search; ``save(candidate, fold, accuracy)`` is told each new one at once.
-    """
-    per_fold = _class_counts(train, fold_col)
-    known = known or {}
-    tasks = [(ci, i) for ci in range(len(candidates)) for i in range(k) if (ci, i) not in known]
-    # The largest forests first, so none is left to run alone at the end.
-    tasks.sort(key=lambda t: -candidates[t[0]].get("n_estimators", 0))
-
-    def run(task):
-        ci, i = task
-        fitting = train.filter(F.col(fold_col) != i)
-        held = train.filter(F.col(fold_col) == i)
-        model = make_fit(candidates[ci], fitting, _fold_counts(per_fold, k, i))
-        accuracy = _accuracy(model, held)
-        if save:
-            save(ci, i, accuracy)
-        return ci, accuracy
-
-    scores: dict[int, list[float]] = {ci: [a for (c, _), a in sorted(known.items()) if c == ci] for ci in range(len(candidates))}
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        for ci, acc in pool.map(run, tasks):
-            scores[ci].append(acc)
-    return [sum(scores[ci]) / k for ci in range(len(candidates))]
-
-
-def fit_forest(c: dict, rows: DataFrame, counts: dict):
-    weighted = _weights(rows, c["class_weight"] == "balanced", counts)
-    return forest_estimator(c, "_w").fit(weighted)
-
-
-def mlp_estimator(c: dict, n_inputs: int) -> MultilayerPerceptronClassifier:
-    """Spark's perceptron: sigmoid hidden units, softmax output.
-
-    'adam' maps to the quasi-Newton L-BFGS solver and 'sgd' to gradient
-    descent; Spark's perceptron has no L2 penalty and one hidden activation,
-    so ``alpha``, ``activation`` and ``learning_rate`` are recorded with the
-    candidate but do not change the fit.
+    ``predictions`` has fit, label and probability, in the order of
+    ``fold_fits``. A fold without rows counts as 0.
     """
-    return MultilayerPerceptronClassifier(
-        featuresCol="features",
-        labelCol="label",
-        layers=[n_inputs, *[int(h) for h in c["hidden_layers"]], 2],
-        maxIter=int(c["max_iter"]),
-        solver="l-bfgs" if c["solver"] == "adam" else "gd",
-        seed=SEED,
-    )
-
-
-def fit_mlp(c: dict, rows: DataFrame, counts: dict):
-    return mlp_estimator(c, len(FEATURES)).fit(rows)
+    right = (F.col("probability") > 0.5) == (F.col("label") == 1)
+    rows = predictions.groupBy("fit").agg(F.avg(right.cast("double")).alias("accuracy")).collect()
+    sums = [0.0] * candidates
+    for row in sorted(rows):
+        sums[row.fit // folds] += row.accuracy
+    return [total / folds for total in sums]
 
 
 FOREST_RESULT_SCHEMA = T.StructType(

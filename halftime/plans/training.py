@@ -8,7 +8,7 @@ redoes only the unfinished ones. Stages:
 
     features -> split -> forest search -> scaler -> net search -> reports
 
-Models are saved with Spark ML's writers and loaded back by the scoring jobs.
+The forest is saved as the table of its groves, the net as one row of weights.
 """
 
 from __future__ import annotations
@@ -16,18 +16,19 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.ml.classification import MultilayerPerceptronClassificationModel, RandomForestClassificationModel
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halftime import storage
 from halftime.config import FEATURES, FOREST_CANDIDATES, FOREST_FOLDS, FOREST_GRID, LABEL, MLP_CANDIDATES, MLP_FOLDS, MLP_GRID, SEED
 from halftime.operators.evaluate import classification_report
-from halftime.plans import scale, search, split
+from halftime.plans import forest, net, scale, search, split
+from halftime.plans.blocks import pack_blocks
 
-
-def _default_parallelism(spark: SparkSession) -> int:
-    return max(1, min(16, spark.sparkContext.defaultParallelism))
+#: The first value of each list of the search grid.
+SINGLE_FOREST = {name: values[0] for name, values in FOREST_GRID.items()}
+SINGLE_NET = {"hidden_layers": (100,), "activation": "relu", "solver": "adam", "alpha": 0.0001, "learning_rate": "constant", "max_iter": 200}
 
 
 def _rank_one(candidates: DataFrame, name: str) -> DataFrame:
@@ -36,6 +37,11 @@ def _rank_one(candidates: DataFrame, name: str) -> DataFrame:
     )
 
 
+def _predictions(scored: DataFrame, *first) -> DataFrame:
+    prediction = (F.col("probability") > 0.5).cast("int").alias("prediction")
+    return scored.select(*first, "id", F.col("label").cast("int").alias(LABEL), "probability", prediction)
+
+
 class TrainingRun:
     """Stages of one training run under ``root``.
 
@@ -43,12 +49,11 @@ class TrainingRun:
     when the feature stage has not finished yet).
     """
 
-    def __init__(self, spark: SparkSession, root: str, table, seed: int = SEED, parallelism: int | None = None):
+    def __init__(self, spark: SparkSession, root: str, table, seed: int = SEED):
         self.spark = spark
         self.root = root
         self._table = table
         self.seed = seed
-        self.parallelism = parallelism or _default_parallelism(spark)
 
     # --- stage bookkeeping -------------------------------------------------
 
@@ -74,18 +79,6 @@ class TrainingRun:
         self._mark_done(attempt)
         return attempt
 
-    def _fold_scores(self, search_name: str):
-        """Accuracies a stopped search has left, and a function that adds one."""
-        path = os.path.join(self.root, f"{search_name}_scores")
-        parts = [p for p in storage.list_dirs(self.spark, path) if storage.finished(self.spark, p)]
-        rows = self.spark.read.parquet(*parts).collect() if parts else []
-
-        def save(candidate: int, fold: int, accuracy: float) -> None:
-            row = self.spark.createDataFrame([(candidate, fold, accuracy)], "candidate int, fold int, accuracy double")
-            row.coalesce(1).write.parquet(os.path.join(path, uuid.uuid4().hex))
-
-        return {(r.candidate, r.fold): r.accuracy for r in rows}, save
-
     # --- stages -------------------------------------------------------------
 
     def features(self) -> DataFrame:
@@ -106,33 +99,33 @@ class TrainingRun:
     def test_rows(self) -> DataFrame:
         return self._labelled().filter(F.col("is_test"))
 
-    def _cv_frame(self, rows: DataFrame, k: int, features: DataFrame | None = None) -> DataFrame:
-        folds = split.stratified_folds(rows, k).withColumnRenamed("fold", "_fold")
-        base = features if features is not None else search.assemble(rows)
-        weight = [c for c in ("season_weight",) if c in base.columns]
-        framed = base.join(folds, "id").select("id", "features", "label", *weight, "_fold")
-        n = framed.count()
-        return framed.repartition(search.fit_partitions(n)).cache()
+    def _fold_blocks(self, rows: DataFrame, k: int) -> DataFrame:
+        """Training rows in blocks, with the fold that holds each of them out."""
+        folds = split.stratified_folds(self.train_rows(), k)
+        return pack_blocks(rows.join(folds, "id"))
+
+    def _weighted(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("weight", F.col("season_weight").cast("double"))
 
-    def forest(self):
-        """``(candidates, model)`` of the forest search."""
+    def forest(self) -> tuple[DataFrame, DataFrame]:
+        """``(candidates, groves)`` of the forest search: the best candidate's
+        forest, refitted on all training rows."""
 
         def build(d):
-            cands = search.sample_candidates(FOREST_GRID, FOREST_CANDIDATES, self.seed)
-            frame = self._cv_frame(self.train_rows(), FOREST_FOLDS)
-            try:
-                means = search.cross_validate(frame, FOREST_FOLDS, "_fold", cands, search.fit_forest, self.parallelism, *self._fold_scores("forest"))
-                rows = search.forest_rows(cands, means)
-                best = min(range(len(cands)), key=lambda i: (-means[i], i))
-                totals = {int(r["label"]): r["count"] for r in frame.groupBy("label").count().collect()}
-                model = search.fit_forest(cands[best], frame, totals)
-            finally:
-                frame.unpersist()
+            candidates = search.sample_candidates(FOREST_GRID, FOREST_CANDIDATES, self.seed)
+            self._fold_blocks(self._weighted(self.train_rows()), FOREST_FOLDS).write.parquet(d + "/blocks")
+            blocks = self.spark.read.parquet(d + "/blocks")
+            fits = search.fold_fits(candidates, FOREST_FOLDS)
+            forest.grow_forests(blocks, fits, self.seed).write.parquet(d + "/folds")
+            held_out = {number: fit.held_out for number, fit in enumerate(fits)}
+            found = forest.forest_probabilities(self.spark.read.parquet(d + "/folds"), blocks, held_out)
+            rows = search.forest_rows(candidates, search.mean_accuracies(found, len(candidates), FOREST_FOLDS))
+            best = next(candidates[r[0]] for r in rows if r[8] == 1)
+            forest.grow_forests(blocks, [forest.Fit(best)], self.seed).write.parquet(d + "/model")
             self.spark.createDataFrame(rows, search.FOREST_RESULT_SCHEMA).write.parquet(d + "/candidates")
-            model.write().save(d + "/model")
 
         path = self.stage("forest", build)
-        return self.spark.read.parquet(path + "/candidates"), RandomForestClassificationModel.load(path + "/model")
+        return self.spark.read.parquet(path + "/candidates"), self.spark.read.parquet(path + "/model")
 
     def scaler(self) -> DataFrame:
         """Per-feature mean and std of the training rows."""
@@ -140,40 +133,68 @@ class TrainingRun:
         return self.spark.read.parquet(path + "/stats")
 
     def scaled(self, rows: DataFrame, keep=("id", "label")) -> DataFrame:
-        cols = scale.scale_columns(rows, self.scaler(), keep=keep)
-        return search.assemble(cols)
+        return scale.scale_columns(rows, self.scaler(), keep=keep)
 
-    def mlp(self):
-        """``(candidates, model)`` of the perceptron search (standardised inputs)."""
+    def mlp(self) -> tuple[DataFrame, tuple[dict, np.ndarray]]:
+        """``(candidates, (setting, weights))`` of the perceptron search."""
 
         def build(d):
-            cands = search.sample_candidates(MLP_GRID, MLP_CANDIDATES, self.seed)
-            train = self.train_rows()
-            frame = self._cv_frame(train, MLP_FOLDS, features=self.scaled(train))
-            try:
-                means = search.cross_validate(frame, MLP_FOLDS, "_fold", cands, search.fit_mlp, self.parallelism, *self._fold_scores("net"))
-                rows = search.mlp_rows(cands, means)
-                best = min(range(len(cands)), key=lambda i: (-means[i], i))
-                model = search.fit_mlp(cands[best], frame, {})
-            finally:
-                frame.unpersist()
+            candidates = search.sample_candidates(MLP_GRID, MLP_CANDIDATES, self.seed)
+            self._fold_blocks(self.scaled(self.train_rows()), MLP_FOLDS).write.parquet(d + "/blocks")
+            blocks = self.spark.read.parquet(d + "/blocks")
+            fits = search.fold_fits(candidates, MLP_FOLDS)
+            weights = net.fit_nets(blocks, fits, self.seed)
+            nets = {number: (fit.setting, weights[number]) for number, fit in enumerate(fits)}
+            found = net.net_probabilities(nets, blocks, {number: fit.held_out for number, fit in enumerate(fits)})
+            rows = search.mlp_rows(candidates, search.mean_accuracies(found, len(candidates), MLP_FOLDS))
+            best = next(candidates[r[0]] for r in rows if r[8] == 1)
+            net.save_nets(self.spark, {0: (best, net.fit_nets(blocks, [forest.Fit(best)], self.seed)[0])}, d + "/model")
             self.spark.createDataFrame(rows, search.MLP_RESULT_SCHEMA).write.parquet(d + "/candidates")
-            model.write().save(d + "/model")
 
         path = self.stage("mlp", build)
-        return self.spark.read.parquet(path + "/candidates"), MultilayerPerceptronClassificationModel.load(path + "/model")
+        return self.spark.read.parquet(path + "/candidates"), net.load_nets(self.spark, path + "/model")[0]
+
+    def _test_blocks(self, rows: DataFrame) -> DataFrame:
+        """All labelled rows in blocks; test rows are fold 1."""
+        return pack_blocks(rows.join(self.split().select("id", F.col("is_test").cast("int").alias("fold")), "id"))
+
+    def single_forest(self) -> DataFrame:
+        """Test rows scored by one forest with the first value of each grid list."""
+
+        def build(d):
+            self._test_blocks(self._weighted(self._labelled().drop("is_test"))).write.parquet(d + "/blocks")
+            blocks = self.spark.read.parquet(d + "/blocks")
+            forest.grow_forests(blocks, [forest.Fit(SINGLE_FOREST, held_out=1)], self.seed).write.parquet(d + "/model")
+            forest.forest_probabilities(self.spark.read.parquet(d + "/model"), blocks, {0: 1}).write.parquet(d + "/scored")
+
+        return _predictions(self.spark.read.parquet(self.stage("single_forest", build) + "/scored"))
+
+    def nets_by_activation(self) -> DataFrame:
+        """Test rows scored by one net for each activation."""
+        names = list(net.ACTIVATIONS)
+
+        def build(d):
+            self._test_blocks(self.scaled(self._labelled())).write.parquet(d + "/blocks")
+            blocks = self.spark.read.parquet(d + "/blocks")
+            settings = [{**SINGLE_NET, "activation": name} for name in names]
+            weights = net.fit_nets(blocks, [forest.Fit(s, held_out=1) for s in settings], self.seed)
+            nets = dict(enumerate(zip(settings, weights)))
+            net.save_nets(self.spark, nets, d + "/model")
+            net.net_probabilities(nets, blocks, dict.fromkeys(nets, 1)).write.parquet(d + "/scored")
+
+        self.scaler()
+        scored = self.spark.read.parquet(self.stage("nets_by_activation", build) + "/scored")
+        return _predictions(scored, F.get(F.array(*[F.lit(n) for n in names]), F.col("fit")).alias("activation"))
 
     # --- reports ----------------------------------------------------------------
 
     def forest_predictions(self) -> DataFrame:
-        _, model = self.forest()
-        pred = model.transform(search.assemble(self.test_rows()))
-        return pred.select("id", F.col("label").cast("int").alias("label"), F.col("prediction").cast("int").alias("prediction"))
+        _, groves = self.forest()
+        return _predictions(forest.forest_probabilities(groves, pack_blocks(self.test_rows()))).select("id", F.col(LABEL).alias("label"), "prediction")
 
     def mlp_predictions(self) -> DataFrame:
         _, model = self.mlp()
-        pred = model.transform(self.scaled(self.test_rows()))
-        return pred.select("id", F.col("label").cast("int").alias("label"), F.col("prediction").cast("int").alias("prediction"))
+        return _predictions(net.net_probabilities({0: model}, pack_blocks(self.scaled(self.test_rows())))).select("id", F.col(LABEL).alias("label"), "prediction")
 
     def forest_report(self) -> DataFrame:
         path = self.stage("forest_report", lambda d: classification_report(self.forest_predictions()).write.parquet(d + "/report"))
@@ -184,13 +205,7 @@ class TrainingRun:
         return self.spark.read.parquet(path + "/report")
 
     def importances(self) -> DataFrame:
-        def build(d):
-            _, model = self.forest()
-            values = model.featureImportances.toArray().tolist()
-            rows = [(name, i + 1, float(values[i])) for i, name in enumerate(FEATURES)]
-            self.spark.createDataFrame(rows, "feature string, position int, importance double").write.parquet(d + "/importance")
-
-        path = self.stage("importance", build)
+        path = self.stage("importance", lambda d: forest.importances(self.forest()[1]).write.parquet(d + "/importance"))
         return self.spark.read.parquet(path + "/importance")
 
     def best_candidates(self) -> DataFrame:
