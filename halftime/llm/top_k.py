@@ -3,8 +3,9 @@
 Distances from every vector to a few pivots are computed once. For a query,
 the largest difference between its own and a candidate's pivot distances is a
 lower bound of their distance, and with the two lengths an upper bound of
-their inner product. Candidates are evaluated in the order of that bound until
-no remaining bound can reach the k-th best score, so the result is exact.
+their inner product. Candidates with the highest bounds are evaluated first;
+then only those whose bound reaches the k-th best score so far, so the result
+is exact.
 
 Queries and candidates are packed into blocks of bounded size and each query
 block meets each candidate block once; a block pair returns k rows per query
@@ -21,8 +22,10 @@ from pyspark.sql import functions as F
 from halftime.llm.tables import read_table, store
 
 BLOCK_SCHEMA = "side string, rows int, width int, ids binary, vectors binary, distances binary"
-#: Candidates evaluated between two looks at the stopping rule.
-STEP = 512
+#: Candidates evaluated before the stopping bound is set.
+STEP = 256
+#: Queries whose bounds are held at once.
+STRIPE = 16
 
 
 def quantise(vectors: DataFrame, scale: int, id_column: str, vector_column: str) -> DataFrame:
@@ -62,28 +65,48 @@ def _pack(side: str, block_rows: int, pivots: dict[int, np.ndarray]):
     return pack
 
 
+def _bounds(query_lengths, query_pivots, lengths, pivots) -> np.ndarray:
+    """Upper bound of every query's inner product with every candidate."""
+    gap = np.zeros((len(query_lengths), len(lengths)), np.float32)
+    difference = np.empty_like(gap)
+    for own, other in zip(query_pivots.T.astype(np.float32), pivots.T.astype(np.float32)):
+        np.subtract(own[:, None], other, out=difference)
+        np.maximum(gap, np.abs(difference, out=difference), out=gap)
+    # Scores are whole numbers; the rest covers the rounding of single precision.
+    scale = query_lengths.max(initial=0) + lengths.max(initial=0) + query_pivots.max(initial=0) ** 2 + pivots.max(initial=0) ** 2
+    slack = 0.5 + 2e-6 * scale
+    return (lengths.astype(np.float32) / 2 - gap * gap / 2) + (query_lengths[:, None] / 2 + slack).astype(np.float32)
+
+
 def best_matches(query_ids, queries, query_pivots, ids, vectors, pivots, k: int):
-    """Exact top k of one block for each query: (query row, candidate row, score)."""
-    lengths = (vectors.astype(np.float64) ** 2).sum(axis=1)
-    # Doubles hold these sums exactly, and multiply much faster than longs.
-    exact = np.float64 if float(np.abs(vectors).max(initial=0)) * float(np.abs(queries).max(initial=0)) * max(vectors.shape[1], 1) < 2**52 else np.int64
+    """Exact top k of one block for each query: (query row, candidate rows, scores)."""
+    lengths, query_lengths = ((x.astype(np.float64) ** 2).sum(axis=1) for x in (vectors, queries))
+    # Floats that hold these sums exactly multiply much faster than longs.
+    largest = float(np.abs(vectors).max(initial=0)) * float(np.abs(queries).max(initial=0)) * max(vectors.shape[1], 1)
+    exact = np.float32 if largest < 2**23 else np.float64 if largest < 2**52 else np.int64
     vectors, queries = vectors.astype(exact), queries.astype(exact)
-    for q in range(len(queries)):
-        gap = np.abs(pivots - query_pivots[q]).max(axis=1)
-        bound = ((queries[q].astype(np.float64) ** 2).sum() + lengths - gap**2) / 2
-        bound += 0.5 + 1e-9 * np.abs(bound)  # scores are whole numbers, bounds are rounded
-        order = np.argsort(-bound)
-        order = order[ids[order] != query_ids[q]]
-        best = np.zeros(0, np.int64)
-        scores = np.zeros(0, exact)
-        for at in range(0, len(order), STEP):
-            if len(best) == k and bound[order[at]] < scores[-1]:
-                break
-            part = order[at : at + STEP]
-            best, scores = np.concatenate([best, part]), np.concatenate([scores, vectors[part] @ queries[q]])
-            keep = np.lexsort((ids[best], -scores))[:k]
-            best, scores = best[keep], scores[keep]
-        yield q, best, scores.astype(np.int64)
+    first = max(STEP, k)
+    for low in range(0, len(queries), STRIPE):
+        high = min(low + STRIPE, len(queries))
+        bounds = _bounds(query_lengths[low:high], query_pivots[low:high], lengths, pivots)
+        bounds[query_ids[low:high, None] == ids] = -np.inf
+        # The candidates with the highest bounds come first. The k-th score they
+        # reach is where a query stops: no bound below it can enter the top k.
+        least = np.full(high - low, -np.inf)
+        if len(ids) > first:
+            leading = np.argpartition(bounds, -first, axis=1)[:, -first:]
+            for q, part in enumerate(leading):
+                part = part[bounds[q, part] > -np.inf]
+                if len(part) >= k:
+                    least[q] = np.partition(np.take(vectors, part, axis=0) @ queries[low + q], -k)[-k]
+        open_ = (bounds >= least[:, None]) & (bounds > -np.inf)
+        # Queries of a stripe share one product over the candidates any of them needs.
+        needed = np.flatnonzero(open_.any(axis=0))
+        scores = queries[low:high] @ (vectors if len(needed) == len(ids) else vectors[needed]).T
+        for q, found in enumerate(scores):
+            able = np.flatnonzero((found >= least[q]) & open_[q, needed])
+            best = able[np.lexsort((ids[needed[able]], -found[able]))[:k]]
+            yield low + q, needed[best], found[best].astype(np.int64)
 
 
 def _search(k: int):
@@ -103,7 +126,7 @@ def _search(k: int):
     return search
 
 
-def top_k_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 20, scale: int = 64, pivots: int = 16, query_rows: int = 1024, block_rows: int = 8192, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
+def top_k_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 20, scale: int = 64, pivots: int = 16, query_rows: int = 1024, block_rows: int = 16384, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """(query_id, rank, vec_id, score): each query's k highest integer scores.
 
     Components become floor(scale * x). A query never meets rows with its own
@@ -119,13 +142,17 @@ def top_k_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 20, sc
         chosen.setdefault(len(row.vector), []).append(row.vector)
     table = {width: np.array(v, np.int64).reshape(len(v), width) for width, v in chosen.items()}
 
-    def blocks(frame: DataFrame, side: str, size: int) -> DataFrame:
-        frame = frame.repartition(frame.count() // size + 1)
-        return frame.mapInPandas(_pack(side, size, table), BLOCK_SCHEMA).drop("side")
-
-    left = store(blocks(asked, "query", query_rows))
-    left = left.select(*[F.col(c).alias(f"q_{c}") for c in left.columns])
-    pairs = left.crossJoin(store(blocks(rows, "candidate", block_rows))).where("q_width = width")
+    def blocks(frame: DataFrame, side: str, size: int) -> tuple[DataFrame, int]:
+        parts = frame.count() // size + 1
+        packed = frame.repartition(parts).mapInPandas(_pack(side, size, table), BLOCK_SCHEMA).drop("side")
+        return store(packed.withColumn("part", F.spark_partition_id())), parts
+
+    left, query_parts = blocks(asked, "query", query_rows)
+    right, parts = blocks(rows, "candidate", block_rows)
+    # A copy of each query block goes to every part of the candidates, and each
+    # meeting of two blocks becomes a task.
+    left = left.select(*[F.col(c).alias(f"q_{c}") for c in left.columns if c not in ("part", "width")], "width", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    pairs = left.join(right, ["part", "width"]).repartition(parts * query_parts)
     found = pairs.mapInPandas(_search(k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
