@@ -8,13 +8,14 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halftime import storage
 from halftime.functions.columns import normalise_text_columns
-from halftime.operators import analytics, clean, context, encode, evaluate, innings, quality
+from halftime.operators import analytics, clean, context, encode, evaluate, form, innings, quality
 from halftime.operators import trials as trial_ops
-from halftime.plans import features, ingest, scale, scoring, split
-from halftime.plans.training import TrainingRun
+from halftime.plans import backtest, features, ingest, scale, scoring, split
+from halftime.plans.training import SINGLE_FOREST, SINGLE_NET, TrainingRun
 from halftime.session import fresh_dir, work_dir
 from halftime.streaming import live
 from halftime.sources.tables import read_table, table_path
@@ -44,6 +45,18 @@ def _resolved(spark, data_dir):
 # --- cleaning -------------------------------------------------------------
 
 
+def scan_matches(spark, data_dir):
+    return _read(spark, data_dir, "matches")
+
+
+def team_form_features(spark, data_dir):
+    return form.team_form_features(clean.resolved_matches(_matches(spark, data_dir)))
+
+
+def ground_register(spark, data_dir):
+    return form.ground_register(_matches(spark, data_dir), normalise_text_columns(_read(spark, data_dir, "home_grounds")))
+
+
 def na_normalise(spark, data_dir):
     return clean.na_normalise(_read(spark, data_dir, "matches"), _read(spark, data_dir, "deliveries"))[2]
 
@@ -401,6 +414,22 @@ def mlp_fit_score(spark, data_dir):
     return training_run(spark, data_dir).nets_by_activation()
 
 
+def weighted_train(spark, data_dir):
+    """Training rows with the season weight that the forest gives them."""
+    table = feature_table(spark, data_dir)
+    train = split.season_split(table).where(~F.col("is_test")).select("id")
+    return table.join(train, "id").withColumn("weight", F.col("season_weight").cast("double"))
+
+
+def season_backtest(spark, data_dir):
+    def store(frame):
+        path = fresh_dir(spark, "backtest")
+        frame.write.parquet(path)
+        return spark.read.parquet(path)
+
+    return backtest.season_backtest(feature_table(spark, data_dir), SINGLE_FOREST, SINGLE_NET, store)
+
+
 def best_candidate(spark, data_dir):
     return training_run(spark, data_dir).best_candidates()
 

@@ -15,12 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from halftime.session import checked_broadcast, ensure_checkpoint_dir
-
-
-# Inputs up to this many rows are numbered with a plain window: even a single
-# group of that size sorts comfortably inside one task.
-WINDOW_ROWS = 1_000_000
+from halftime.session import ensure_checkpoint_dir
 
 
 def number_within_groups(
@@ -29,23 +24,15 @@ def number_within_groups(
     order_cols: list,
     name: str,
     partitions: int | None = None,
-    window_rows: int = WINDOW_ROWS,
 ) -> DataFrame:
     """Add ``name``: the 1-based position of the row within its group.
 
     ``order_cols`` (column names or ``Column`` sort expressions, ascending
     unless given with ``.desc()``) must order the rows of a group totally,
     i.e. end with a unique key, so that the numbering is deterministic.
-
-    The input size is checked first (``limit(window_rows + 1).count()`` stops
-    early on large inputs): small inputs use ``row_number`` over a window,
-    larger ones the range-partitioned plan below.
     """
     spark = df.sparkSession
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    if window_rows > 0 and df.limit(window_rows + 1).count() <= window_rows:
-        w = Window.partitionBy(*group_cols).orderBy(*order)
-        return df.withColumn(name, F.row_number().over(w))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) for c in group_cols] + order
     ranged = (
@@ -65,9 +52,6 @@ def number_within_groups(
     slices = slices.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0))).select(
         *gkeys, "_start", "_offset"
     )
-    # At most partitions + groups - 1 rows: without groups the bound is the
-    # partition count itself, otherwise the size is checked before broadcasting.
-    slices = F.broadcast(slices) if not group_cols else checked_broadcast(slices)
     # Null-safe equality: a null group is a group of its own.
     renamed = slices.select(*[F.col(k).alias(f"_k_{k}") for k in gkeys], "_start", "_offset")
     cond = [ranged[k].eqNullSafe(renamed[f"_k_{k}"]) for k in gkeys]

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from halftime.config import LABEL, SEED
 from halftime.operators.numbering import number_within_groups
-from halftime.session import checked_broadcast
 
 
 def season_split(table: DataFrame, seed: int = SEED, test_fraction: float = 0.5) -> DataFrame:
@@ -47,8 +46,7 @@ def stratified_folds(rows: DataFrame, k: int, label: str = LABEL, order: tuple =
         F.count(F.lit(1)).alias("_n"), F.min(F.struct(*order)).alias("_first")
     )
     earlier = Window.orderBy("_first").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per class value: at most as many rows as distinct labels.
-    classes = checked_broadcast(classes.withColumn("_s", F.coalesce(F.sum("_n").over(earlier), F.lit(0))))
+    classes = classes.withColumn("_s", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     pos = number_within_groups(base, [label], list(order), "_p")
     j = pos.join(classes, label).withColumn("_p", F.col("_p") - 1)
     s, n = F.col("_s"), F.col("_n")

@@ -66,15 +66,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint`` has a reliable folder to write to."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(shared_root(spark), "halftime", "checkpoints"))
-
-
-# Largest table the jobs broadcast after counting it (rows).
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def checked_broadcast(df, max_rows: int = BROADCAST_ROW_LIMIT):
-    """Broadcast hint for ``df`` only after counting it; larger tables are
-    returned unchanged so Spark falls back to a shuffle join."""
-    from pyspark.sql import functions as F
-
-    return F.broadcast(df) if df.count() <= max_rows else df

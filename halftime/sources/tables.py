@@ -1,4 +1,4 @@
-"""Readers for the five raw tables, always with a declared schema.
+"""Readers for the five raw tables, from Parquet or CSV, always with a declared schema.
 
 Declaring the schema keeps column types stable across files and lets Spark
 skip schema inference; with Parquet, Catalyst still pushes filters and the
@@ -10,9 +10,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from halftime.config import SCENARIO_NUMERIC_FIELDS
+from halftime.functions.columns import normalise_text_columns
 
 MATCHES_SCHEMA = T.StructType(
     [
@@ -143,6 +145,19 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read one raw table from CSV files with a header line.
+
+    Columns are found by name, in any order; columns that a file lacks are
+    absent from the result, so a job that needs them fails. Missing-value
+    tokens become null before text becomes numbers. Quoted fields may hold line
+    breaks, so one file is one task: deliver a large feed as many files.
+    """
+    options = {"header": True, "quote": '"', "escape": '"', "multiLine": True, "encoding": "UTF-8"}
+    text = normalise_text_columns(spark.read.options(**options).csv(path))
+    return text.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields if f.name in text.columns])
+
+
 def read_matches(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, "matches")
 

@@ -14,7 +14,7 @@ def _brute(rows):
     return out
 
 
-def test_range_path_equals_brute_force(spark):
+def test_equals_brute_force(spark):
     rnd = random.Random(7)
     rows = []
     for key in range(600):
@@ -22,20 +22,12 @@ def test_range_path_equals_brute_force(spark):
         g = "hot" if key % 3 == 0 else (None if key % 17 == 0 else f"g{rnd.randint(0, 9)}")
         rows.append((g, rnd.randint(0, 40), key))
     df = spark.createDataFrame(rows, "g string, o int, key int")
-    got = number_within_groups(df, ["g"], ["o", "key"], "n", partitions=7, window_rows=0)
+    got = number_within_groups(df, ["g"], ["o", "key"], "n", partitions=7)
     assert {r.key: r.n for r in got.collect()} == _brute(rows)
 
 
-def test_window_path_equals_range_path(spark):
-    rows = [(i % 4, (i * 37) % 101, i) for i in range(300)]
-    df = spark.createDataFrame(rows, "g int, o int, key int")
-    small = {r.key: r.n for r in number_within_groups(df, ["g"], ["o", "key"], "n").collect()}
-    large = {r.key: r.n for r in number_within_groups(df, ["g"], ["o", "key"], "n", partitions=5, window_rows=0).collect()}
-    assert small == large
-
-
 def test_global_numbering_without_groups(spark):
     rows = [(f"name{i:03d}", i) for i in reversed(range(250))]
     df = spark.createDataFrame(rows, "label string, key int")
-    got = number_within_groups(df, [], ["label"], "n", partitions=6, window_rows=0)
+    got = number_within_groups(df, [], ["label"], "n", partitions=6)
     assert sorted((r.n, r.label) for r in got.collect()) == [(i + 1, f"name{i:03d}") for i in range(250)]
