@@ -1,9 +1,10 @@
 """Toxicity scores from a learned lexicon that also catches misspellings.
 
 Terms are learned from labelled documents: whole words and word beginnings that
-occur much more often in toxic ones. Whole words are kept in a trie, and a text
-word is looked up by running a Levenshtein automaton over that trie, so every
-term within one edit is found in one walk. Each hit gets a context score from
+occur much more often in toxic ones. The whole words behind all terms are kept
+in a trie, and a text word is looked up by running a Levenshtein automaton over
+that trie, so every such word within one edit is found in one walk. A misspelt
+word counts for the terms of the word it stands for. Each hit gets a context score from
 the words around it: inside quotation marks or after a reporting verb it counts
 as a quotation. A logistic regression on the hits weighs terms, misspellings
 and quotations and gives the score.
@@ -31,6 +32,8 @@ STEM_LENGTHS = (3, 4, 5, 6, 7)
 FUZZY_LENGTH = 5
 CONTEXT_WORDS = 8
 CACHE_WORDS = 1 << 19
+#: Its text, and the whole words behind it.
+Term = tuple[str, tuple[str, ...]]
 _LETTERS = re.compile(r"[^\W_]+")
 _OPENING, _CLOSING = "\"'“„«‘", "\"'”“»’"
 _REPORTING = frozenset("said says wrote writes called calls quoted quotes sagte schrieb dit écrit dijo escribió".split())
@@ -97,19 +100,34 @@ class TermTrie:
 
 
 class Lexicon(dict):
-    """Text word to its hits: (term number, edits), empty for most words."""
+    """Text word to its hits: (term number, edits), empty for most words.
 
-    def __init__(self, terms: list[str]):
+    A term is a whole word or, with a star, a word beginning; it comes with the
+    whole words behind it.
+    """
+
+    def __init__(self, terms: list[Term]):
         super().__init__()
-        self.trie = TermTrie({t: i for i, t in enumerate(terms) if not t.endswith("*")})
-        self.stems = {t[:-1]: i for i, t in enumerate(terms) if t.endswith("*")}
+        self.behind: dict[str, list[int]] = {}
+        for number, (_, words) in enumerate(terms):
+            for word in words:
+                self.behind.setdefault(word, []).append(number)
+        self.numbers = list(self.behind.values())
+        self.trie = TermTrie({word: i for i, word in enumerate(self.behind)})
+        self.stems = {t[:-1]: i for i, (t, _) in enumerate(terms) if t.endswith("*")}
 
     def __missing__(self, word: str) -> tuple:
         if len(self) >= CACHE_WORDS:
             self.clear()
         hits: dict[int, int] = {}
-        for part in _LETTERS.findall(word):
-            hits |= self.trie.find(part)
+        parts = list(_LETTERS.finditer(word))
+        texts = [p.group() for p in parts]
+        if len(parts) > 1:  # a symbol inside may stand for a letter
+            texts.append(word[parts[0].start() : parts[-1].end()])
+        for part in texts:
+            for found_word, edits in self.trie.find(part).items():
+                for term in self.numbers[found_word]:
+                    hits[term] = min(edits, hits.get(term, 1))
             for length in STEM_LENGTHS:
                 if (stem := self.stems.get(part[:length])) is not None and len(part) >= length:
                     hits[stem] = 0
@@ -130,18 +148,16 @@ def quotation(words: list[str], at: int) -> bool:
 def text_features(lexicon: Lexicon, text: str | None, terms: int) -> dict[int, float]:
     """Sparse features: term met, met again, then misspellings, quotations, share of hits."""
     words = (text or "").lower().split()
-    plain: Counter = Counter()
+    met: Counter = Counter()
     misspelt = quoted = 0
     for at, hits in [(i, hits) for i, word in enumerate(words) if (hits := lexicon[word])]:
         if quotation(words, at):
             quoted += 1
             continue
-        for term, edits in hits:
-            misspelt += edits
-            if not edits:
-                plain[term] += 1
-    features = {t: 1.0 for t in plain} | {terms + t: 1.0 for t, n in plain.items() if n > 1}
-    total = sum(plain.values())
+        misspelt += min(edits for _, edits in hits)
+        met.update(term for term, _ in hits)
+    features = {t: 1.0 for t in met} | {terms + t: 1.0 for t, n in met.items() if n > 1}
+    total = sum(met.values())
     extra = (min(misspelt, 3), min(quoted, 3), np.log1p(total), np.log1p(1000 * total / (len(words) + 20)))
     return features | {2 * terms + i: float(x) for i, x in enumerate(extra) if x}
 
@@ -161,8 +177,9 @@ def _count_terms(batches):
             yield pd.DataFrame({"term": pd.Series(terms[part], dtype=object), "toxic": toxic, "documents": documents[part]})
 
 
-def learn_terms(sample: DataFrame, max_terms: int = MAX_TERMS) -> list[str]:
-    """Terms that mark toxic documents, the most telling first."""
+def learn_terms(sample: DataFrame, max_terms: int = MAX_TERMS) -> list[Term]:
+    """Terms that mark toxic documents, the most telling first, each with the
+    whole words behind it that mark them too."""
     totals = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     if not toxic or not clean:
@@ -174,8 +191,8 @@ def learn_terms(sample: DataFrame, max_terms: int = MAX_TERMS) -> list[str]:
     )
     a, b = F.col("a") + 0.5, F.col("b") + 0.5
     lift = F.log(a / (toxic + 1)) - F.log(b / (clean + 1)) - 1.5 * F.sqrt(1 / a + 1 / b)
-    ranked = counts.where("a >= 3").withColumn("worth", lift * a).where("worth > 0")
-    ranked = ranked.orderBy(F.col("worth").desc(), F.length("term").desc(), "term").limit(20 * max_terms).collect()
+    telling = store(counts.withColumn("worth", lift * a).where("worth > 0"))
+    ranked = telling.where("a >= 3").orderBy(F.col("worth").desc(), F.length("term").desc(), "term").limit(20 * max_terms).collect()
     chosen: list[tuple[str, int]] = []
     for row in ranked:
         text = row.term.rstrip("*")
@@ -184,7 +201,12 @@ def learn_terms(sample: DataFrame, max_terms: int = MAX_TERMS) -> list[str]:
             chosen.append((row.term, row.a))
         if len(chosen) == max_terms:
             break
-    return [term for term, _ in chosen]
+    behind: dict[str, list[str]] = {term: [] for term, _ in chosen}
+    beginnings = [F.concat(F.substring("term", 1, n), F.lit("*")) for n in STEM_LENGTHS]
+    words = telling.where(~F.col("term").endswith("*")).select("term", F.explode(F.array_distinct(F.array("term", *beginnings))).alias("mark"))
+    for row in words.where(F.col("mark").isin(list(behind))).orderBy("term").collect():
+        behind[row.mark].append(row.term)
+    return [(term, tuple(found)) for term, found in behind.items()]
 
 
 def fit_logistic(features: list[dict[int, float]], labels: np.ndarray, width: int, penalty: float = 1.0) -> np.ndarray:
@@ -206,7 +228,7 @@ def fit_logistic(features: list[dict[int, float]], labels: np.ndarray, width: in
     return weights
 
 
-def fit_model(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> tuple[list[str], np.ndarray]:
+def fit_model(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> tuple[list[Term], np.ndarray]:
     """(terms, weights) from at most ``max_labelled`` labelled documents."""
     labels = labels.where("toxic in (0, 1)").select(F.col("doc_id").alias("labelled"), F.col("toxic").cast("int").alias("toxic"))
     chosen = store(labels.dropDuplicates(["labelled"]).orderBy(F.xxhash64("labelled"), "labelled").limit(max_labelled))
@@ -225,7 +247,7 @@ def fit_model(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
     return terms, fit_logistic(features, np.array([r.toxic for r in rows], float), width)
 
 
-def score_texts(documents: DataFrame, terms: list[str], weights: np.ndarray) -> DataFrame:
+def score_texts(documents: DataFrame, terms: list[Term], weights: np.ndarray) -> DataFrame:
     """All columns of ``documents`` and toxicity, from 0 to 1.
 
     Null and empty texts get the score of a text without any hit. A column
@@ -244,7 +266,7 @@ def score_texts(documents: DataFrame, terms: list[str], weights: np.ndarray) ->
 _LEXICONS: dict[tuple, Lexicon] = {}
 
 
-def _lexicon(terms: tuple[str, ...]) -> Lexicon:
+def _lexicon(terms: tuple[Term, ...]) -> Lexicon:
     """One lexicon per worker process, kept between batches."""
     if terms not in _LEXICONS:
         _LEXICONS.clear()

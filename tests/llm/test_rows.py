@@ -108,3 +108,13 @@ def test_toxicity_learns_terms(spark):
     assert all((scored[i] >= 0.5) == (i % 4 == 0) for i in range(400)) and scored[900] < 0.5 <= scored[901]
     unlabelled = fit_model(frame, labels.limit(0))
     assert all(0 <= r.toxicity <= 1 for r in score_texts(frame, *unlabelled).collect())
+
+
+def test_misspelt_terms_alone_are_toxic(spark):
+    # Made-up insults, misspelt on purpose for this test; no text holds one as it was learned.
+    misspelt = ["you snrkle blrp", "you snarkkle blorrp", "you sn*rkle bl*rp"]
+    rows = [(i, f"word{i % 17} other{i % 13} " + ("blorp you snarkle" if i % 4 == 0 else "kind you friend"), None, None) for i in range(300)]
+    frame = spark.createDataFrame(rows + [(900 + i, text, None, None) for i, text in enumerate(misspelt)], DOCUMENTS)
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)], "doc_id long, toxic int")
+    scored = score_texts(frame, *fit_model(frame, labels)).where("doc_id >= 900").collect()
+    assert len(scored) == 3 and all(r.toxicity >= 0.5 for r in scored)
