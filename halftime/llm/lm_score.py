@@ -56,16 +56,31 @@ def block_grams(texts: pa.Array, order: int, partitions: int):
     return grams[ranked], counts[ranked], partition[ranked], ending, words.first
 
 
+def pack_numbers(values: np.ndarray) -> bytes:
+    """Compressed with equal bytes of all values side by side: the upper ones
+    are mostly zero."""
+    planes = values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpack_numbers(packed: bytes, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, decompressed_size=8 * count, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view(np.uint64).ravel()
+
+
 def _ask(order: int, partitions: int):
     def ask(block: pa.Table) -> pa.Table:
         grams, counts, partition, _, _ = block_grams(block["text"].combine_chunks(), order, partitions)
         edges = np.searchsorted(partition, np.arange(partitions + 1))
         spans = [slice(a, b) for a, b in zip(edges[:-1], edges[1:])]
+        # Hashes ascend within a partition and need not repeat what it tells: small steps are left.
+        steps = [np.diff(grams[s] // np.uint64(partitions), prepend=np.uint64(0)) for s in spans]
         number = block["block"][0].as_py()
         return pa.table(
             {
                 "partition": pa.array(range(partitions), pa.int32()), "block": pa.array([number] * partitions, pa.int64()),
-                "grams": pa.array([grams[s].tobytes() for s in spans], pa.binary()), "counts": pa.array([counts[s].astype(np.int32).tobytes() for s in spans], pa.binary()),
+                "size": pa.array(np.diff(edges), pa.int64()),
+                "steps": pa.array([pack_numbers(s) for s in steps], pa.binary()), "counts": pa.array([pack_numbers(counts[s]) for s in spans], pa.binary()),
             }
         )
 
@@ -73,14 +88,16 @@ def _ask(order: int, partitions: int):
 
 
 def _answer(questions: pa.Table) -> pa.Table:
-    """Add up each n-gram's counts over all blocks and tell every block."""
-    grams = [np.frombuffer(g.as_py(), np.uint64) for g in questions["grams"]]
-    counts = np.concatenate([np.frombuffer(c.as_py(), np.int32) for c in questions["counts"]])
+    """Add up each n-gram's counts over all blocks and tell every block what the
+    others hold, mostly nothing."""
+    sizes = questions["size"].to_pylist()
+    grams = [np.cumsum(unpack_numbers(g.as_py(), n), dtype=np.uint64) for g, n in zip(questions["steps"], sizes)]
+    counts = np.concatenate([unpack_numbers(c.as_py(), n) for c, n in zip(questions["counts"], sizes)]).astype(np.int64)
     _, inverse = np.unique(np.concatenate(grams), return_inverse=True)
-    totals = np.bincount(inverse, weights=counts).astype(np.int64)[inverse] if len(inverse) else counts
-    edges = np.cumsum([0, *map(len, grams)])
-    parts = [totals[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])]
-    return pa.table({"partition": questions["partition"], "block": questions["block"], "totals": pa.array(parts, pa.binary())})
+    elsewhere = np.bincount(inverse, weights=counts).astype(np.int64)[inverse] - counts if len(inverse) else counts
+    edges = np.cumsum([0, *sizes])
+    parts = [pack_numbers(elsewhere[a:b]) for a, b in zip(edges[:-1], edges[1:])]
+    return pa.table({"partition": questions["partition"], "block": questions["block"], "size": questions["size"], "elsewhere": pa.array(parts, pa.binary())})
 
 
 def backoff_logs(totals: np.ndarray, ending: list[np.ndarray], first: np.ndarray, backoff: float) -> np.ndarray:
@@ -112,16 +129,17 @@ def backoff_logs(totals: np.ndarray, ending: list[np.ndarray], first: np.ndarray
 
 def _score(order: int, partitions: int, backoff: float):
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        _, _, _, ending, first = block_grams(block["text"].combine_chunks(), order, partitions)
+        _, counts, _, ending, first = block_grams(block["text"].combine_chunks(), order, partitions)
         answers = answers.sort_by("partition")
-        totals = np.concatenate([np.frombuffer(t.as_py(), np.int64) for t in answers["totals"]])
+        elsewhere = [unpack_numbers(e.as_py(), n.as_py()) for e, n in zip(answers["elsewhere"], answers["size"])]
+        totals = counts + np.concatenate(elsewhere).astype(np.int64)
         sums = np.concatenate([[0], np.cumsum(backoff_logs(totals, ending, first, backoff))])
         return pa.table({"doc_id": block["doc_id"], "n_words": pa.array(np.diff(first), pa.int64()), "log_score": pa.array(sums[first[1:]] - sums[first[:-1]])})
 
     return score
 
 
-def score_documents(documents: DataFrame, order: int = 2, backoff: float = 0.4) -> DataFrame:
+def score_documents(documents: DataFrame, order: int = 3, backoff: float = 0.4) -> DataFrame:
     """(doc_id, n_words, log_score, mean_log_score) of every row.
 
     A word scores count(n-gram) / count(its context) for the longest n-gram, up
@@ -135,13 +153,13 @@ def score_documents(documents: DataFrame, order: int = 2, backoff: float = 0.4)
     count = documents.count()
     blocks, partitions = count // BLOCK_DOCUMENTS + 1, count // PARTITION_DOCUMENTS + 8
     documents = documents.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
-    questions = documents.groupBy("block").applyInArrow(_ask(order, partitions), "partition int, block long, grams binary, counts binary")
-    answers = questions.groupBy("partition").applyInArrow(_answer, "partition int, block long, totals binary")
+    questions = documents.groupBy("block").applyInArrow(_ask(order, partitions), "partition int, block long, size long, steps binary, counts binary")
+    answers = questions.groupBy("partition").applyInArrow(_answer, "partition int, block long, size long, elsewhere binary")
     scored = documents.groupBy("block").cogroup(answers.groupBy("block"))
     scored = scored.applyInArrow(_score(order, partitions, backoff), "doc_id long, n_words long, log_score double")
     return scored.withColumn("mean_log_score", F.try_divide("log_score", "n_words"))
 
 
 def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document scored with the bigram counts of all others."""
+    """Every document scored with the counts of all others' n-grams of up to three words."""
     return score_documents(read_table(spark, data_dir, "documents"))

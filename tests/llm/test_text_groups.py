@@ -99,6 +99,14 @@ def test_backoff_scores(spark, rows, order):
     assert all((r.mean_log_score is None) == (r.n_words == 0) for r in got)
 
 
+def test_backoff_scores_use_trigrams(spark):
+    # After "b" alone, "c" and "d" are equally likely; after "a b" only "c" is known.
+    frame = spark.createDataFrame([(1, "a b c", "x", 3), (2, "a b c", "x", 3), (3, "x b d", "x", 3)], SCHEMA)
+    first = min(score_documents(frame).collect(), key=lambda r: r.doc_id)
+    # The bigram "b c" alone would give the last word 1/2.
+    assert math.isclose(first.log_score, math.log(1 / 6 * 1 / 1 * 1 / 1))
+
+
 @pytest.mark.parametrize("operator", [join_similar, cut_repeats, score_documents])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).collect() == []
