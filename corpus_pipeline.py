@@ -27,11 +27,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group that shares 80 % of its
-    five-word shingles; of repeated rows one stays."""
-    groups = set_join.join_similar(docs)
+    five-word shingles; of repeated rows one stays. Rows without an id are not
+    compared and all stay."""
+    named = docs.where("doc_id is not null")
+    groups = set_join.join_similar(named)
     kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    single = docs.withColumn("_text", F.xxhash64("text")).join(kept, "doc_id", "left_semi")
-    return single.dropDuplicates(["doc_id", "_text"]).select(*docs.columns)
+    single = named.withColumn("_text", F.xxhash64("text")).join(kept, "doc_id", "left_semi")
+    return single.dropDuplicates(["doc_id", "_text"]).select(*docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

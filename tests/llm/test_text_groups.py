@@ -9,6 +9,7 @@ from collections import Counter
 
 import pytest
 
+from corpus_pipeline import drop_near_duplicates
 from halftime.llm.lm_score import score_documents
 from halftime.llm.repeats import cut_repeats
 from halftime.llm.set_join import join_similar
@@ -58,6 +59,13 @@ def test_groups_equal_all_pairs(spark, rows, length, percent):
     assert sorted(map(tuple, got)) == sorted((i, len(sets[i]), group[i]) for i, *_ in rows)
 
 
+def test_rows_without_id_are_kept(spark):
+    texts = [(1, "one two three four five six"), (2, "one two three four five six"), (None, "a text of its own"), (None, None)]
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in texts], SCHEMA)
+    got = drop_near_duplicates(spark, docs, "").select("doc_id", "text").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([texts[0], *texts[2:]], key=str)
+
+
 def test_repeated_passages(spark, rows):
     first = {}
     for i, text, *_ in rows:
