@@ -43,9 +43,9 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), tot
     return frame.withColumn("target", target).select("source", "source_size", "target")
 
 
-def document_hash(column: str = "doc_id"):
+def document_hash(column: str | F.Column = "doc_id"):
     """48 even bits of the document's id."""
-    return F.shiftrightunsigned(F.xxhash64(F.col(column), F.lit("mix")), 64 - STEP_BITS * STEPS)
+    return F.shiftrightunsigned(F.xxhash64(column, F.lit("mix")), 64 - STEP_BITS * STEPS)
 
 
 def mix_thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
@@ -83,7 +83,9 @@ def mix_thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
             F.coalesce(F.shiftleft(F.coalesce("next", F.col("last") + 1), shift), "threshold").alias("threshold"),
             (F.col("rest") - F.coalesce("within", F.lit(0))).alias("rest"),
         )
-    return store(plan.drop("rest"))
+    # A source that whole passes exhaust gives no more, empty texts included.
+    spent = (F.col("passes") > 0) & (F.col("target") <= F.col("passes") * F.col("source_size"))
+    return store(plan.drop("rest").withColumn("threshold", F.when(spent, 0).otherwise(F.col("threshold"))))
 
 
 def _measure(documents: DataFrame) -> DataFrame:
@@ -115,12 +117,12 @@ def mix_documents(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1),
 
 def take_copies(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_share: float = 1.5, max_repeat: float = 2.0) -> DataFrame:
     """The rows of ``documents``, each as often as the mix takes it."""
-    plan = _plan(_measure(documents), weights, total_share, max_repeat).select("_source", "passes", "threshold")
+    plan = _plan(_measure(documents), weights, total_share, max_repeat)
     names = [documents[c] for c in documents.columns]
-    mixed = documents.join(plan, documents["source"].eqNullSafe(F.col("_source")))
-    copies = F.col("passes") + F.when(document_hash() < F.col("threshold"), 1).otherwise(0)
-    mixed = mixed.withColumn("_copies", copies.cast("int")).where("_copies > 0")
-    return mixed.select(*names, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")).drop("_copy")
+    mixed = documents.join(plan, documents["source"].eqNullSafe(plan["_source"]))
+    copies = plan["passes"] + F.when(document_hash(documents["doc_id"]) < plan["threshold"], 1).otherwise(0)
+    number = "_".join(["copy", *documents.columns])  # a name that no column has
+    return mixed.where(copies > 0).select(*names, F.explode(F.sequence(F.lit(1), copies.cast("int"))).alias(number)).drop(number)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

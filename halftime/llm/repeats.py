@@ -154,19 +154,20 @@ def cut_repeats(documents: DataFrame, window: int = 13) -> DataFrame:
     A word goes if a window of ``window`` words that covers it also occurs in a
     document with a smaller doc_id; kept_text holds the other words, joined by
     one space. A null or blank text has no words and an empty kept_text. Rows
-    with one doc_id never repeat each other. Columns of the input that are
+    with one doc_id never repeat each other; a row without one keeps all words
+    and takes none from others. Columns of the input that are
     named like the results are replaced. An empty table gives an empty result.
     """
     own = ("kept_text", "n_words", "n_removed", "_tag", "_spans")
     documents = documents.drop(*own).withColumn("doc_id", F.col("doc_id").cast("long"))
     # Tells rows with one doc_id and different texts apart.
     tag = F.hash("text")
-    filed = documents.where("text is not null").select("doc_id", tag.alias("tag"), "text")
+    filed = documents.where("text is not null and doc_id is not null").select("doc_id", tag.alias("tag"), "text")
     filed = filed.mapInArrow(_file_windows(window), "anchor long, doc_id long, tag int, at int, prints binary")
     filed = filed.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
     found = store(filed.mapInArrow(_find_earlier, "doc_id long, tag int, at int, bits long"))
-    spans = found.groupBy(F.col("doc_id").alias("_doc"), "tag").agg(F.collect_list(F.struct("at", "bits")).alias("_spans"))
-    joined = documents.withColumn("_tag", tag).join(spans, (F.col("doc_id") == F.col("_doc")) & (F.col("_tag") == F.col("tag")), "left")
+    spans = found.groupBy(F.col("doc_id").alias("_doc"), F.col("tag").alias("_found_tag")).agg(F.collect_list(F.struct("at", "bits")).alias("_spans"))
+    joined = documents.withColumn("_tag", tag).join(spans, (F.col("doc_id") == F.col("_doc")) & (F.col("_tag") == F.col("_found_tag")), "left")
     names = documents.columns
     schema = documents.schema.add("kept_text", "string").add("n_words", "long").add("n_removed", "long")
     return joined.select(*[documents[n] for n in names], "_spans").mapInArrow(_cut(window, names), schema)

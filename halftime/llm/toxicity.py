@@ -17,9 +17,11 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,20 +33,37 @@ STEM_LENGTHS = (3, 4, 5, 6, 7)
 #: Shorter terms have too many neighbours to be matched with an edit.
 FUZZY_LENGTH = 5
 CONTEXT_WORDS = 8
-CACHE_WORDS = 1 << 19
+#: Words whose hits a task remembers; most words of a corpus are met once.
+CACHE_WORDS = 1 << 17
+MOST_STATES = 1 << 16
 #: Its text, and the whole words behind it.
 Term = tuple[str, tuple[str, ...]]
 _LETTERS = re.compile(r"[^\W_]+")
+#: Marks around a word, the most frequent ones.
+_MARKS = ".,;:!?()*#%&$|\"'-"
 _OPENING, _CLOSING = "\"'“„«‘", "\"'”“»’"
 _REPORTING = frozenset("said says wrote writes called calls quoted quotes sagte schrieb dit écrit dijo escribió".split())
 
 
+class State(dict):
+    """Positions of the product automaton that a word's beginning can reach; maps
+    each letter seen next to the state it leads to."""
+
+    def __init__(self, trie: TermTrie, positions: frozenset):
+        super().__init__()
+        self.trie, self.positions = trie, positions
+
+    def __missing__(self, letter: str) -> State:
+        self[letter] = found = self.trie.state(self.trie.move(self.positions, letter))
+        return found
+
+
 class TermTrie:
     """Whole terms in a trie, walked by a Levenshtein automaton of one edit.
 
-    A position of the product automaton is a trie node and the edits used. The
-    sets of positions met so far and their moves are kept, so looking up a word
-    costs one dictionary access a letter until no term is left in reach.
+    A position of the product automaton is a trie node and the edits used. States
+    are built when a word first needs them, so looking up a word costs one
+    dictionary access a letter until no term is left in reach.
     """
 
     def __init__(self, terms: dict[str, int]):
@@ -61,12 +80,21 @@ class TermTrie:
                     self.depth.append(self.depth[node] + 1)
                 node = self.children[node][letter]
             self.term[node] = number
-        self.moves: dict[tuple[frozenset, str], frozenset] = {}
-        self.start = frozenset({(0, 0)})
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop all states but the first."""
+        self.states: dict[frozenset, State] = {}
+        self.start = self.state(frozenset({(0, 0)}))
 
-    def _move(self, state: frozenset, letter: str) -> frozenset:
+    def state(self, positions: frozenset) -> State:
+        if positions not in self.states:
+            self.states[positions] = State(self, positions)
+        return self.states[positions]
+
+    def move(self, positions: frozenset, letter: str) -> frozenset:
         reached = set()
-        for node, edits in state:
+        for node, edits in positions:
             children = self.children[node]
             if letter in children:
                 reached.add((children[letter], edits))
@@ -82,20 +110,17 @@ class TermTrie:
         """Terms within one edit of the word: number to edits."""
         state = self.start
         for letter in word:
-            key = (state, letter)
-            if key not in self.moves:
-                if len(self.moves) > CACHE_WORDS:
-                    self.moves.clear()
-                self.moves[key] = self._move(state, letter)
-            state = self.moves[key]
-            if not state:
+            state = state[letter]
+            if not state.positions:
                 return {}
         found: dict[int, int] = {}
-        for node, edits in state:
+        for node, edits in state.positions:
             ends = [(node, edits)] + ([(c, 1) for c in self.children[node].values()] if not edits else [])
             for end, cost in ends:
                 if self.term[end] is not None and (not cost or self.depth[end] >= FUZZY_LENGTH):
                     found[self.term[end]] = min(cost, found.get(self.term[end], 1))
+        if len(self.states) > MOST_STATES:
+            self.forget()
         return found
 
 
@@ -115,22 +140,28 @@ class Lexicon(dict):
         self.numbers = list(self.behind.values())
         self.trie = TermTrie({word: i for i, word in enumerate(self.behind)})
         self.stems = {t[:-1]: i for i, (t, _) in enumerate(terms) if t.endswith("*")}
+        self.stem_starts = {stem[: STEM_LENGTHS[0]] for stem in self.stems}
 
     def __missing__(self, word: str) -> tuple:
         if len(self) >= CACHE_WORDS:
             self.clear()
         hits: dict[int, int] = {}
-        parts = list(_LETTERS.finditer(word))
-        texts = [p.group() for p in parts]
-        if len(parts) > 1:  # a symbol inside may stand for a letter
-            texts.append(word[parts[0].start() : parts[-1].end()])
+        core = word.strip(_MARKS)
+        if core.isalnum():
+            texts = [core]
+        else:
+            parts = list(_LETTERS.finditer(word))
+            texts = [p.group() for p in parts]
+            if len(parts) > 1:  # a symbol inside may stand for a letter
+                texts.append(word[parts[0].start() : parts[-1].end()])
         for part in texts:
             for found_word, edits in self.trie.find(part).items():
                 for term in self.numbers[found_word]:
                     hits[term] = min(edits, hits.get(term, 1))
-            for length in STEM_LENGTHS:
-                if (stem := self.stems.get(part[:length])) is not None and len(part) >= length:
-                    hits[stem] = 0
+            if part[: STEM_LENGTHS[0]] in self.stem_starts:
+                for length in STEM_LENGTHS:
+                    if (stem := self.stems.get(part[:length])) is not None and len(part) >= length:
+                        hits[stem] = 0
         self[word] = found = tuple(hits.items())
         return found
 
@@ -229,12 +260,18 @@ def fit_logistic(features: list[dict[int, float]], labels: np.ndarray, width: in
 
 
 def fit_model(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> tuple[list[Term], np.ndarray]:
-    """(terms, weights) from at most ``max_labelled`` labelled documents."""
+    """(terms, weights) from at most ``max_labelled`` labelled documents.
+
+    Without documents of both labels nothing tells them apart: there are no terms,
+    and the weights give every text a score near 0.
+    """
     labels = labels.where("toxic in (0, 1)").select(F.col("doc_id").alias("labelled"), F.col("toxic").cast("int").alias("toxic"))
     chosen = store(labels.dropDuplicates(["labelled"]).orderBy(F.xxhash64("labelled"), "labelled").limit(max_labelled))
-    sample = store(documents.join(chosen, F.col("doc_id") == F.col("labelled")).select("doc_id", "text", "toxic"))
+    sample = store(documents.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("labelled")).select("doc_id", "text", "toxic"))
     terms = learn_terms(sample)
     width = 2 * len(terms) + 4
+    if not terms and sample.select("toxic").distinct().count() < 2:
+        return terms, np.append(np.zeros(width), -30.0)
 
     def extract(batches):
         lexicon = Lexicon(terms)
@@ -254,26 +291,17 @@ def score_texts(documents: DataFrame, terms: list[Term], weights: np.ndarray) ->
     named toxicity is replaced.
     """
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        lexicon = _lexicon(tuple(terms))
-        sums = [weights[-1] + sum(weights[i] * x for i, x in text_features(lexicon, t, len(terms)).items()) for t in texts]
-        return pd.Series(1 / (1 + np.exp(-np.clip(sums, -30, 30))))
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        lexicon = Lexicon(terms)  # goes with the task: workers live on and run other stages
+        for texts in batches:
+            found = (text_features(lexicon, text.as_py(), len(terms)) for text in texts)
+            sums = [weights[-1] + sum(weights[i] * x for i, x in features.items()) for features in found]
+            yield pa.array(1 / (1 + np.exp(-np.clip(sums, -30, 30))), pa.float64())
 
     return documents.withColumn("toxicity", score(F.col("text").cast("string")))
 
 
-_LEXICONS: dict[tuple, Lexicon] = {}
-
-
-def _lexicon(terms: tuple[Term, ...]) -> Lexicon:
-    """One lexicon per worker process, kept between batches."""
-    if terms not in _LEXICONS:
-        _LEXICONS.clear()
-        _LEXICONS[terms] = Lexicon(list(terms))
-    return _LEXICONS[terms]
-
-
 def held_out(column: str = "doc_id"):
     """A fixed fifth of all ids, never used to learn."""
     return F.crc32(F.col(column).cast("string")) % 5 == 0
