@@ -32,8 +32,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     named = docs.where("doc_id is not null")
     groups = set_join.join_similar(named)
     kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    single = named.withColumn("_text", F.xxhash64("text")).join(kept, "doc_id", "left_semi")
-    return single.dropDuplicates(["doc_id", "_text"]).select(*docs.columns).unionByName(docs.where("doc_id is null"))
+    text = "_".join(["text", *docs.columns])  # a name that no column has
+    single = named.withColumn(text, F.xxhash64("text")).join(kept, "doc_id", "left_semi")
+    return single.dropDuplicates(["doc_id", text]).select(*docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
