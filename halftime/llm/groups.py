@@ -43,7 +43,8 @@ def _joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
 
 def limited_batches(batches: Iterator[pa.RecordBatch], text: int, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose text column holds about ``most_bytes``; a
-    longer text comes alone."""
+    longer text comes alone. Memory that Arrow holds in reserve is given back at
+    the end: the worker may go on with another stage."""
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(lengths.astype(np.int64))
@@ -53,3 +54,4 @@ def limited_batches(batches: Iterator[pa.RecordBatch], text: int, most_bytes: in
             high = max(low + 1, int(np.searchsorted(ends, before + most_bytes, side="right")))
             yield batch.slice(low, high - low)
             low = high
+    pa.default_memory_pool().release_unused()

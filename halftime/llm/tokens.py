@@ -16,7 +16,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words kept before the memory starts afresh (about 200 bytes each).
-CACHE_WORDS = 1 << 20
+CACHE_WORDS = 1 << 18
 _MARKS = ".,;:!?()-\"*#$%&|"
 
 

@@ -298,6 +298,7 @@ def score_texts(documents: DataFrame, terms: list[Term], weights: np.ndarray) ->
             found = (text_features(lexicon, text.as_py(), len(terms)) for text in texts)
             sums = [weights[-1] + sum(weights[i] * x for i, x in features.items()) for features in found]
             yield pa.array(1 / (1 + np.exp(-np.clip(sums, -30, 30))), pa.float64())
+        pa.default_memory_pool().release_unused()
 
     return documents.withColumn("toxicity", score(F.col("text").cast("string")))
 
