@@ -14,7 +14,7 @@ from halftime import storage
 from halftime.functions.columns import normalise_text_columns
 from halftime.operators import analytics, clean, context, encode, evaluate, form, innings, quality
 from halftime.operators import trials as trial_ops
-from halftime.plans import backtest, features, ingest, scale, scoring, split
+from halftime.plans import backtest, features, forecast, ingest, scale, scoring, split
 from halftime.plans.training import SINGLE_FOREST, SINGLE_NET, TrainingRun
 from halftime.session import fresh_dir, work_dir
 from halftime.streaming import live
@@ -477,6 +477,21 @@ def score_scenarios(spark, data_dir):
     return spark.read.parquet(out)
 
 
+def halftime_forecast(spark, data_dir):
+    """A forecast for every match with a first innings and no result, written
+    once per run; matches that cannot be scored lie in ``rejected`` beside it."""
+    run = training_run(spark, data_dir)
+    (_, forest), (_, net) = run.forest(), run.mlp()
+    tables = [_read(spark, data_dir, name) for name in ("matches", "deliveries", "home_grounds")]
+    rows, rejected = forecast.forecast_features(*tables)
+    out = fresh_dir(spark, "forecasts")
+    rejected.write.parquet(out + "/rejected")
+    rows.write.parquet(out + "/features")
+    rows = spark.read.parquet(out + "/features")
+    forecast.halftime_forecast(rows, forest, net, run.scaler()).write.parquet(out + "/forecasts")
+    return spark.read.parquet(out + "/forecasts")
+
+
 # --- live jobs (Structured Streaming) -------------------------------------------------
 #
 # Each job streams its raw table, keeps its progress and state in a folder

@@ -203,12 +203,12 @@ def match_side(resolved: DataFrame, home_grounds: DataFrame) -> DataFrame:
     )
 
 
-def assemble_features(side: DataFrame, stats: DataFrame) -> DataFrame:
+def assemble_features(side: DataFrame, stats: DataFrame, columns: tuple = FEATURE_COLUMNS) -> DataFrame:
     """Match side joined to the innings statistics; a match without a
     contributing ball gets 0 in every statistic."""
     table = side.join(stats, "id", "left")
     filled = {name: F.coalesce(F.col(name), F.lit(0)).cast(t) for name, t in _STAT_TYPES.items()}
-    return table.withColumns(filled).select(*FEATURE_COLUMNS)
+    return table.withColumns(filled).select(*columns)
 
 
 def match_feature_table(matches: DataFrame, deliveries: DataFrame, home_grounds: DataFrame) -> DataFrame:
