@@ -56,11 +56,15 @@ def test_gradient_matches_finite_differences(activation):
     rng = np.random.default_rng(1)
     sizes, x, y = [4, 5, 3, 1], rng.normal(size=(12, 4)), rng.integers(0, 2, 12).astype(float)
     weights = rng.normal(size=sum((a + 1) * b for a, b in zip(sizes[:-1], sizes[1:])))
-    gradient = net.loss_gradient(weights, sizes, activation, 0.1, x, y)[1]
+
+    def mean_loss(weights):
+        return net.penalised_mean(*net.gradient_sums(weights, sizes, activation, x, y), len(x), weights, sizes, 0.1)
+
+    gradient = mean_loss(weights)[1]
     for i in range(len(weights)):
         step = np.zeros_like(weights)
         step[i] = 1e-6
-        difference = net.loss_gradient(weights + step, sizes, activation, 0.1, x, y)[0] - net.loss_gradient(weights - step, sizes, activation, 0.1, x, y)[0]
+        difference = mean_loss(weights + step)[0] - mean_loss(weights - step)[0]
         assert difference / 2e-6 == pytest.approx(gradient[i], abs=1e-5)
 
 
@@ -72,8 +76,8 @@ def test_every_setting_changes_the_net():
     def weights(**changed):
         setting = base | changed
         state = net.first_state(setting, 1)
-        state[-3] = changed.get("rate", 0.001)
-        return net.train(state, setting, x, y, 60, np.random.default_rng(4))[:-4]
+        net.split_state(state)[3][1] = changed.get("rate", 0.001)
+        return net.split_state(net.train(state, setting, x, y, np.arange(50) % 2, 60))[0]
 
     assert np.array_equal(weights(), weights())
     for changed in ({"activation": "tanh"}, {"solver": "adam"}, {"alpha": 0.01}):
@@ -99,6 +103,19 @@ def test_models_over_several_blocks(spark):
     assert max(shares, key=lambda s: s.importance).feature == FEATURES[-1]
 
     setting = {"hidden_layers": (8,), "activation": "tanh", "solver": "adam", "alpha": 0.0001, "learning_rate": "constant", "max_iter": 1500}
-    weights = net.fit_nets(packed, [forest.Fit(setting, held_out=0)], passes_at_once=500)
+    weights = net.fit_nets(blocks.pack_blocks(table), [forest.Fit(setting, held_out=0)])
     scored = net.net_probabilities({0: (setting, weights[0])}, packed, {0: 0})
     assert scored.count() == 120 and search.mean_accuracies(scored, 1, 1)[0] > 0.85
+
+
+def test_weights_do_not_depend_on_the_number_of_blocks(spark):
+    rng = np.random.default_rng(9)
+    rows = [(i, i % 2, i % 3, *[float(v) for v in rng.normal(size=len(FEATURES))]) for i in range(300)]
+    table = spark.createDataFrame(rows, ["id", "label", "fold", *FEATURES])
+    base = {"hidden_layers": (5,), "alpha": 0.01, "max_iter": 4}
+    settings = [{"activation": "relu", "solver": "adam", "learning_rate": "constant"}, {"activation": "tanh", "solver": "sgd", "learning_rate": "adaptive"}]
+    fits = [forest.Fit(base | s, held_out=fold) for s in settings for fold in (None, 1)]
+    one, seven = blocks.pack_blocks(table), blocks.pack_blocks(table, block_rows=50)
+    assert (one.count(), seven.count()) == (1, 7)
+    for a, b in zip(net.fit_nets(one, fits), net.fit_nets(seven.cache(), fits), strict=True):
+        assert a == pytest.approx(b, rel=1e-9, abs=1e-12)
