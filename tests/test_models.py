@@ -119,3 +119,17 @@ def test_weights_do_not_depend_on_the_number_of_blocks(spark):
     assert (one.count(), seven.count()) == (1, 7)
     for a, b in zip(net.fit_nets(one, fits), net.fit_nets(seven.cache(), fits), strict=True):
         assert a == pytest.approx(b, rel=1e-9, abs=1e-12)
+
+
+def test_a_stopped_search_keeps_its_fits(spark, tmp_path, monkeypatch):
+    rng = np.random.default_rng(8)
+    rows = [(i, i % 2, i % 5, *[float(v) for v in rng.normal(size=len(FEATURES) - 1)], float(i % 2)) for i in range(300)]
+    packed = blocks.pack_blocks(spark.createDataFrame(rows, ["id", "label", "fold", *FEATURES]), block_rows=150).cache()
+    small = SETTING | {"n_estimators": 3, "class_weight": "balanced", "bootstrap": False}
+    first = forest.grow_forests(packed, [forest.Fit(small, held_out=0)], folder=str(tmp_path))
+    monkeypatch.setattr(forest, "_fit_spread", None)
+    again = forest.grow_forests(packed, [forest.Fit(small, held_out=0)], folder=str(tmp_path))
+    assert first.first().trees == 3 and sorted(map(str, first.collect())) == sorted(map(str, again.collect()))
+    # Without bootstrap every tree learns from all rows of all blocks: the label itself is a feature.
+    found = forest.forest_probabilities(again, packed, {0: 0}).collect()
+    assert len(found) == 60 and all((r.probability > 0.5) == (r.label == 1) for r in found)
