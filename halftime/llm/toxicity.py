@@ -181,7 +181,8 @@ def text_features(lexicon: Lexicon, text: str | None, terms: int) -> dict[int, f
     words = (text or "").lower().split()
     met: Counter = Counter()
     misspelt = quoted = 0
-    for at, hits in [(i, hits) for i, word in enumerate(words) if (hits := lexicon[word])]:
+    known = {word: hits for word in set(words) if (hits := lexicon[word])}
+    for at, hits in [(i, known[word]) for i, word in enumerate(words) if word in known] if known else []:
         if quotation(words, at):
             quoted += 1
             continue
