@@ -3,8 +3,11 @@
 The n-grams of all documents are exploded, sent to the partition of the count
 table that their hash names, joined with their counts there, and summed per
 document. What travels is not one row per n-gram: documents are scored in
-blocks, a block asks each partition once for the distinct n-grams it needs, and
-questions and answers are arrays in the same order.
+blocks of a few megabytes of text, a block asks each partition once for the
+distinct n-grams it needs, and questions and answers are arrays in the same
+order. Blocks are compressed and stored once, so a text is neither shuffled
+before its n-grams are counted nor placed by its id: repeated and missing ids do
+no harm, and a long text fills a block of its own.
 
 A document is scored with the counts of all others (its own are taken off), so
 a text that resembles no other gets a low score instead of quoting itself.
@@ -14,14 +17,17 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halftime.llm.groups import limited_batches
 from halftime.llm.tables import read_table
 from halftime.llm.words import mix, run_hashes, split_words
 
-BLOCK_DOCUMENTS = 2000
-PARTITION_DOCUMENTS = 8000
+BLOCK_BYTES = 8 << 20
+#: Text whose n-grams one partition of the count table holds.
+PARTITION_BYTES = 24 << 20
 
 
 def block_grams(texts: pa.Array, order: int, partitions: int):
@@ -68,23 +74,47 @@ def unpack_numbers(packed: bytes, count: int) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(8, -1).T).view(np.uint64).ravel()
 
 
+def _pack(block_bytes: int):
+    """Blocks of (doc_id, text), each compressed into one value."""
+
+    def pack(batches):
+        task = TaskContext.get().partitionId()
+        for number, batch in enumerate(limited_batches(batches, 1, block_bytes)):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                writer.write_batch(batch)
+            yield pa.RecordBatch.from_pydict({"block": pa.array([(task << 32) + number], pa.int64()), "packed": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
+
+    return pack
+
+
+def unpack_texts(packed: pa.Scalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
+
+
 def _ask(order: int, partitions: int):
-    def ask(block: pa.Table) -> pa.Table:
-        grams, counts, partition, _, _ = block_grams(block["text"].combine_chunks(), order, partitions)
-        edges = np.searchsorted(partition, np.arange(partitions + 1))
+    def ask(number: int, texts: pa.Array) -> pa.RecordBatch:
+        grams, counts, partition, _, _ = block_grams(texts, order, partitions)
+        asked = np.unique(partition)
+        edges = np.append(np.searchsorted(partition, asked), len(partition))
         spans = [slice(a, b) for a, b in zip(edges[:-1], edges[1:])]
         # Hashes ascend within a partition and need not repeat what it tells: small steps are left.
         steps = [np.diff(grams[s] // np.uint64(partitions), prepend=np.uint64(0)) for s in spans]
-        number = block["block"][0].as_py()
-        return pa.table(
+        return pa.RecordBatch.from_pydict(
             {
-                "partition": pa.array(range(partitions), pa.int32()), "block": pa.array([number] * partitions, pa.int64()),
+                "partition": pa.array(asked, pa.int32()), "block": pa.array([number] * len(asked), pa.int64()),
                 "size": pa.array(np.diff(edges), pa.int64()),
                 "steps": pa.array([pack_numbers(s) for s in steps], pa.binary()), "counts": pa.array([pack_numbers(counts[s]) for s in spans], pa.binary()),
             }
         )
 
-    return ask
+    def ask_all(batches):
+        for batch in batches:
+            for number, packed in zip(batch.column(0), batch.column(1)):
+                yield ask(number.as_py(), unpack_texts(packed).column(1))
+        pa.default_memory_pool().release_unused()
+
+    return ask_all
 
 
 def _answer(questions: pa.Table) -> pa.Table:
@@ -129,17 +159,18 @@ def backoff_logs(totals: np.ndarray, ending: list[np.ndarray], first: np.ndarray
 
 def _score(order: int, partitions: int, backoff: float):
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        _, counts, _, ending, first = block_grams(block["text"].combine_chunks(), order, partitions)
+        documents = unpack_texts(block["packed"][0])
+        _, counts, _, ending, first = block_grams(documents.column(1), order, partitions)
         answers = answers.sort_by("partition")
         elsewhere = [unpack_numbers(e.as_py(), n.as_py()) for e, n in zip(answers["elsewhere"], answers["size"])]
         totals = counts + np.concatenate(elsewhere).astype(np.int64)
         sums = np.concatenate([[0], np.cumsum(backoff_logs(totals, ending, first, backoff))])
-        return pa.table({"doc_id": block["doc_id"], "n_words": pa.array(np.diff(first), pa.int64()), "log_score": pa.array(sums[first[1:]] - sums[first[:-1]])})
+        return pa.table({"doc_id": documents.column(0), "n_words": pa.array(np.diff(first), pa.int64()), "log_score": pa.array(sums[first[1:]] - sums[first[:-1]])})
 
     return score
 
 
-def score_documents(documents: DataFrame, order: int = 3, backoff: float = 0.4) -> DataFrame:
+def score_documents(documents: DataFrame, order: int = 3, backoff: float = 0.4, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """(doc_id, n_words, log_score, mean_log_score) of every row.
 
     A word scores count(n-gram) / count(its context) for the longest n-gram, up
@@ -150,12 +181,12 @@ def score_documents(documents: DataFrame, order: int = 3, backoff: float = 0.4)
     empty result; other columns are ignored.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    count = documents.count()
-    blocks, partitions = count // BLOCK_DOCUMENTS + 1, count // PARTITION_DOCUMENTS + 8
-    documents = documents.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
-    questions = documents.groupBy("block").applyInArrow(_ask(order, partitions), "partition int, block long, size long, steps binary, counts binary")
+    total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    partitions = total // PARTITION_BYTES + 8
+    blocks = documents.mapInArrow(_pack(block_bytes), "block long, packed binary").repartition("block")
+    questions = blocks.mapInArrow(_ask(order, partitions), "partition int, block long, size long, steps binary, counts binary")
     answers = questions.groupBy("partition").applyInArrow(_answer, "partition int, block long, size long, elsewhere binary")
-    scored = documents.groupBy("block").cogroup(answers.groupBy("block"))
+    scored = blocks.groupBy("block").cogroup(answers.groupBy("block"))
     scored = scored.applyInArrow(_score(order, partitions, backoff), "doc_id long, n_words long, log_score double")
     return scored.withColumn("mean_log_score", F.try_divide("log_score", "n_words"))
 

@@ -82,8 +82,8 @@ def test_repeated_passages(spark, rows):
     assert sorted(map(tuple, got.select("doc_id", "n_words", "n_removed", "kept_text").collect())) == sorted(expected)
 
 
-@pytest.mark.parametrize("order", [1, 3])
-def test_backoff_scores(spark, rows, order):
+@pytest.mark.parametrize("order, block_bytes", [(1, 4 << 20), (3, 4 << 20), (3, 500)])
+def test_backoff_scores(spark, rows, order, block_bytes):
     grams = lambda w, n: Counter(tuple(w[k : k + n]) for k in range(len(w) - n + 1)) if n else Counter({(): len(w)})
     counts = [[grams(words_of(t), n) for n in range(order + 1)] for _, t, *_ in rows]
     totals = [sum((c[n] for c in counts), Counter()) for n in range(order + 1)]
@@ -101,7 +101,7 @@ def test_backoff_scores(spark, rows, order):
             else:
                 total += math.log(factor / (totals[0][()] - own[0][()] + 1))
         expected.append((i, len(w), total))
-    got = score_documents(spark.createDataFrame(rows, SCHEMA), order=order).collect()
+    got = score_documents(spark.createDataFrame(rows, SCHEMA), order=order, block_bytes=block_bytes).collect()
     for a, b in zip(sorted((r.doc_id, r.n_words, r.log_score) for r in got), sorted(expected), strict=True):
         assert a[:2] == b[:2] and math.isclose(a[2], b[2], rel_tol=1e-6, abs_tol=1e-6)
     assert all((r.mean_log_score is None) == (r.n_words == 0) for r in got)
