@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from halftime import storage
 from halftime.functions.columns import normalise_text_columns
-from halftime.operators import analytics, clean, context, encode, evaluate, form, innings, quality
+from halftime.operators import analytics, audit, clean, context, encode, evaluate, form, innings, quality
 from halftime.operators import trials as trial_ops
-from halftime.plans import backtest, features, forecast, ingest, scale, scoring, split
+from halftime.plans import backtest, features, forecast, ingest, scale, scoring, snapshot, split
 from halftime.plans.training import SINGLE_FOREST, SINGLE_NET, TrainingRun
 from halftime.session import fresh_dir, work_dir
 from halftime.streaming import live
@@ -264,7 +264,28 @@ def season_partition(spark, data_dir):
 
 
 def feed_quality_report(spark, data_dir):
-    return quality.feed_quality_report(_matches(spark, data_dir), _deliveries(spark, data_dir))
+    return quality.feed_quality_report(_matches(spark, data_dir), _read(spark, data_dir, "deliveries"))
+
+
+def result_audit(spark, data_dir):
+    """Results worked out from the balls, compared with the match file."""
+    return audit.result_audit(_matches(spark, data_dir), deliveries_ingest(spark, data_dir))
+
+
+def orphan_repair(spark, data_dir):
+    """Balls of unknown matches with the match that lacks them; the mended ball
+    table is written to the shared folder."""
+    balls, matches = _deliveries(spark, data_dir), _matches(spark, data_dir)
+    folder = fresh_dir(spark, "repair")
+    audit.orphan_fits(balls, matches).write.parquet(f"{folder}/fits")
+    fits = spark.read.parquet(f"{folder}/fits")
+    audit.repaired_balls(balls, matches, fits).write.parquet(f"{folder}/deliveries")
+    return fits.select("match_id", "inning", "over", "ball", "batter", "bowler", "feed_ts", "fits", "new_match_id")
+
+
+def halftime_snapshot(spark, data_dir):
+    """Half-time statistics without the balls that the feed sent later."""
+    return snapshot.halftime_snapshot(_read(spark, data_dir, "matches"), _read(spark, data_dir, "deliveries"))
 
 
 def orphan_deliveries(spark, data_dir):

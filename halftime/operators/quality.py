@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halftime.functions.columns import season_year
+from halftime.functions.columns import normalise_text_columns, season_year
 from halftime.operators.sqlparts import ND, NM
 
 
@@ -17,13 +17,14 @@ def _stack(counts: DataFrame, table: str, checks: list[str]) -> DataFrame:
     )
 
 
-def feed_quality_report(matches_norm: DataFrame, deliveries_norm: DataFrame) -> DataFrame:
+def feed_quality_report(matches_norm: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Nine (table, check) counts; every check appears, 0 allowed.
 
     The ball feed is read once: rows are grouped by the whole row (partial
     aggregation collapses copies map-side), each distinct row keeps its copy
     count, and every ball-side check is a count weighted by it, after a join
-    of the distinct rows to the match arrival times.
+    of the distinct rows to the match arrival times. Copies are counted on the
+    feed as sent: rows that name a missing value differently are no copies.
     """
     m_counts = matches_norm.agg(
         F.count_if(F.col("winner").isNull()).alias("unresolved"),
@@ -31,7 +32,8 @@ def feed_quality_report(matches_norm: DataFrame, deliveries_norm: DataFrame) ->
         F.count_if(F.coalesce(~F.col("toss_decision").isin("bat", "field"), F.lit(True))).alias("bad_toss_decision"),
     )
     arrivals = matches_norm.select(F.col("id").alias("_id"), F.col("ingested_at").alias("_ingested"))
-    rows = deliveries_norm.groupBy(*deliveries_norm.columns).agg(F.count(F.lit(1)).alias("_n"))
+    rows = deliveries.groupBy(*deliveries.columns).agg(F.count(F.lit(1)).alias("_n"))
+    rows = normalise_text_columns(rows, ["batting_team"])
     d = rows.join(arrivals, rows["match_id"] == arrivals["_id"], "left")
     n = F.col("_n")
 
@@ -63,7 +65,7 @@ SELECT 'matches' AS "table", 'unresolved' AS "check", CAST(count(*) FILTER (WHER
 UNION ALL SELECT 'matches', 'late', CAST(count(*) FILTER (WHERE ingested_at >= CAST(match_date AS TIMESTAMP) + INTERVAL 2 DAY) AS BIGINT) FROM nm
 UNION ALL SELECT 'matches', 'bad_toss_decision',
   CAST(count(*) FILTER (WHERE toss_decision IS NULL OR toss_decision NOT IN ('bat', 'field')) AS BIGINT) FROM nm
-UNION ALL SELECT 'deliveries', 'repeat_copies', CAST((SELECT count(*) FROM nd) - (SELECT count(*) FROM (SELECT DISTINCT * FROM nd)) AS BIGINT)
+UNION ALL SELECT 'deliveries', 'repeat_copies', CAST((SELECT count(*) FROM deliveries) - (SELECT count(*) FROM (SELECT DISTINCT * FROM deliveries)) AS BIGINT)
 UNION ALL SELECT 'deliveries', 'orphan', CAST(count(*) FILTER (WHERE mid IS NULL) AS BIGINT) FROM j
 UNION ALL SELECT 'deliveries', 'null_ball', CAST(count(*) FILTER (WHERE ball IS NULL) AS BIGINT) FROM j
 UNION ALL SELECT 'deliveries', 'null_batting_team', CAST(count(*) FILTER (WHERE batting_team IS NULL) AS BIGINT) FROM j

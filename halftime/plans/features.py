@@ -57,7 +57,7 @@ _DELIVERY_COLUMNS = (
 )
 
 # Statistic columns filled with 0 when a match has no contributing ball.
-_STAT_TYPES = {
+STATISTIC_TYPES = {
     "total_runs": "bigint",
     "balls": "bigint",
     "wickets": "bigint",
@@ -207,7 +207,7 @@ def assemble_features(side: DataFrame, stats: DataFrame, columns: tuple = FEATUR
     """Match side joined to the innings statistics; a match without a
     contributing ball gets 0 in every statistic."""
     table = side.join(stats, "id", "left")
-    filled = {name: F.coalesce(F.col(name), F.lit(0)).cast(t) for name, t in _STAT_TYPES.items()}
+    filled = {name: F.coalesce(F.col(name), F.lit(0)).cast(t) for name, t in STATISTIC_TYPES.items()}
     return table.withColumns(filled).select(*columns)
 
 
@@ -219,11 +219,8 @@ def match_feature_table(matches: DataFrame, deliveries: DataFrame, home_grounds:
     return assemble_features(side, stats)
 
 
-MATCH_FEATURE_TABLE_SQL = f"""WITH {NM}, {ND}, {FI}, {RM},
-names AS (SELECT team1 AS label FROM rm UNION SELECT team2 FROM rm UNION SELECT toss_winner FROM rm WHERE toss_winner IS NOT NULL),
-tv AS (SELECT CAST(row_number() OVER (ORDER BY label) - 1 AS INTEGER) AS id, label FROM names),
-vv AS (SELECT CAST(row_number() OVER (ORDER BY venue) - 1 AS INTEGER) AS id, venue FROM (SELECT DISTINCT venue FROM rm)),
-sm AS (SELECT match_id, sum(total_runs) AS total_runs, count(player_dismissed) AS wickets,
+# Statistics of the first-innings balls "fi" of the resolved matches "rm".
+INNINGS_STATISTICS_SQL = f"""sm AS (SELECT match_id, sum(total_runs) AS total_runs, count(player_dismissed) AS wickets,
   count(ball) FILTER (WHERE {LEGAL}) AS balls,
   count(ball) FILTER (WHERE extras_type = 'wides') AS total_wides,
   count(ball) FILTER (WHERE extras_type = 'noballs') AS total_noballs
@@ -248,7 +245,13 @@ tb AS (SELECT fi.match_id, count(*) FILTER (WHERE batsman_runs = 4) AS total_fou
   count(*) FILTER (WHERE batsman_runs = 6) AS total_sixes
   FROM fi JOIN rm ON rm.id = fi.match_id AND rm.team1 = fi.batting_team GROUP BY fi.match_id),
 td AS (SELECT fi.match_id, count(*) FILTER (WHERE total_runs = 0) AS total_dot_balls
-  FROM fi JOIN rm ON rm.id = fi.match_id AND rm.team2 = fi.bowling_team GROUP BY fi.match_id),
+  FROM fi JOIN rm ON rm.id = fi.match_id AND rm.team2 = fi.bowling_team GROUP BY fi.match_id)"""
+
+MATCH_FEATURE_TABLE_SQL = f"""WITH {NM}, {ND}, {FI}, {RM},
+names AS (SELECT team1 AS label FROM rm UNION SELECT team2 FROM rm UNION SELECT toss_winner FROM rm WHERE toss_winner IS NOT NULL),
+tv AS (SELECT CAST(row_number() OVER (ORDER BY label) - 1 AS INTEGER) AS id, label FROM names),
+vv AS (SELECT CAST(row_number() OVER (ORDER BY venue) - 1 AS INTEGER) AS id, venue FROM (SELECT DISTINCT venue FROM rm)),
+{INNINGS_STATISTICS_SQL},
 hg AS (SELECT DISTINCT team, venue FROM home_grounds),
 st AS (SELECT id, row_number() OVER (PARTITION BY season_year ORDER BY id) AS m,
   count(*) OVER (PARTITION BY season_year) AS n FROM rm),
