@@ -14,7 +14,7 @@ from halftime import storage
 from halftime.functions.columns import normalise_text_columns
 from halftime.operators import analytics, audit, clean, context, encode, evaluate, form, innings, quality
 from halftime.operators import trials as trial_ops
-from halftime.plans import backtest, features, forecast, ingest, scale, scoring, snapshot, split
+from halftime.plans import backtest, features, forecast, ingest, permutation, scale, scoring, snapshot, split
 from halftime.plans.training import SINGLE_FOREST, SINGLE_NET, TrainingRun
 from halftime.session import fresh_dir, work_dir
 from halftime.streaming import live
@@ -442,13 +442,34 @@ def weighted_train(spark, data_dir):
     return table.join(train, "id").withColumn("weight", F.col("season_weight").cast("double"))
 
 
-def season_backtest(spark, data_dir):
+def _season_forecasts(spark, data_dir):
+    """Forecasts of the backtest, stored once per input."""
+
     def store(frame):
         path = fresh_dir(spark, "backtest")
         frame.write.parquet(path)
         return spark.read.parquet(path)
 
-    return backtest.season_backtest(feature_table(spark, data_dir), SINGLE_FOREST, SINGLE_NET, store)
+    def build(folder):
+        found = backtest.season_forecasts(feature_table(spark, data_dir), SINGLE_FOREST, SINGLE_NET, store)
+        found.write.parquet(folder + "/forecasts")
+
+    return spark.read.parquet(training_run(spark, data_dir).stage("season_forecasts", build) + "/forecasts")
+
+
+def season_backtest(spark, data_dir):
+    return backtest.season_backtest(feature_table(spark, data_dir), _season_forecasts(spark, data_dir))
+
+
+def forecast_calibration(spark, data_dir):
+    """Forecast probabilities of both models against what happened."""
+    return backtest.forecast_calibration(_season_forecasts(spark, data_dir))
+
+
+def permutation_importance(spark, data_dir):
+    """Accuracy that both saved models lose for each scrambled feature."""
+    run = training_run(spark, data_dir)
+    return permutation.permutation_importance(run.test_rows(), {"forest": run.score_by_forest, "net": run.score_by_net})
 
 
 def best_candidate(spark, data_dir):

@@ -188,13 +188,19 @@ class TrainingRun:
 
     # --- reports ----------------------------------------------------------------
 
+    def score_by_forest(self, rows: DataFrame) -> DataFrame:
+        """id, label and the saved forest's probability of class 1 of ``rows``."""
+        return forest.forest_probabilities(self.forest()[1], pack_blocks(rows))
+
+    def score_by_net(self, rows: DataFrame) -> DataFrame:
+        """The same by the saved net."""
+        return net.net_probabilities({0: self.mlp()[1]}, pack_blocks(self.scaled(rows)))
+
     def forest_predictions(self) -> DataFrame:
-        _, groves = self.forest()
-        return _predictions(forest.forest_probabilities(groves, pack_blocks(self.test_rows()))).select("id", F.col(LABEL).alias("label"), "prediction")
+        return _predictions(self.score_by_forest(self.test_rows())).select("id", F.col(LABEL).alias("label"), "prediction")
 
     def mlp_predictions(self) -> DataFrame:
-        _, model = self.mlp()
-        return _predictions(net.net_probabilities({0: model}, pack_blocks(self.scaled(self.test_rows())))).select("id", F.col(LABEL).alias("label"), "prediction")
+        return _predictions(self.score_by_net(self.test_rows())).select("id", F.col(LABEL).alias("label"), "prediction")
 
     def forest_report(self) -> DataFrame:
         path = self.stage("forest_report", lambda d: classification_report(self.forest_predictions()).write.parquet(d + "/report"))
