@@ -102,7 +102,9 @@ def _profile(length: int, percent: int, order: np.ndarray):
                 count = min(n, 2 * spare(n, percent))
                 postings.append(grams[np.lexsort((grams, rank))[:count]].view(np.int64))
                 # The smallest possible partner decides how many postings must be shared.
-                needed.append(1 + spare(-(-percent * n // 100), percent))
+                least = -(-percent * n // 100)
+                # Up to 50 % a set may also share fewer n-grams in all than this asks for.
+                needed.append(min(1 + spare(least, percent), least if percent <= 50 else n + 1))
             yield pa.RecordBatch.from_pydict(
                 {
                     "doc_id": batch.column(0), "n": pa.array(sizes, pa.int64()), "digest": pa.array(digests, pa.binary()),

@@ -156,13 +156,14 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95, recall: float = 0.
     link returned is exact, and at least ``recall`` of the links at the
     threshold are expected (more of closer ones). Vectors that are null, zero,
     empty or hold null or non-finite components link with nothing, and so do
-    vectors of different lengths. Rows with one id are never linked with each
-    other. Buckets above ``chunk_rows`` are cut into chunks that are compared
+    vectors of different lengths and rows without an id, whose component_id is
+    null. Rows with one id are never linked with each other; each shows the links
+    of them all, and others count a link for each of them. Buckets above ``chunk_rows`` are cut into chunks that are compared
     pair by pair in separate tasks.
     """
     vectors = vectors.select(F.col(id_column).cast("long").alias("vec_id"), F.col(vector_column).alias("vector"))
     signs, tables = table_plan(vectors.count(), threshold, recall, bucket_rows)
-    sketched = store(vectors.mapInPandas(_sketch(signs, tables), "vec_id long, width int, keys array<long>, unit binary"))
+    sketched = store(vectors.where("vec_id is not null").mapInPandas(_sketch(signs, tables), "vec_id long, width int, keys array<long>, unit binary"))
 
     spread = sketched.select("*", F.posexplode("keys").alias("table", "bucket"))
     place = ["table", "width", "bucket"]
@@ -178,7 +179,7 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95, recall: float = 0.
     groups = connected_components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
     ids = vectors.select("vec_id").join(counts, "vec_id", "left").join(groups.withColumnRenamed("id", "vec_id"), "vec_id", "left")
     component = F.coalesce("component", "vec_id")
-    return ids.select("vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept"))
+    return ids.select("vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), component.eqNullSafe(F.col("vec_id")).alias("kept"))
 
 
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,6 +59,20 @@ def test_groups_equal_all_pairs(spark, rows, length, percent):
     assert sorted(map(tuple, got)) == sorted((i, len(sets[i]), group[i]) for i, *_ in rows)
 
 
+@pytest.mark.parametrize("percent", [20, 34, 50, 67])
+def test_groups_at_low_percentages(spark, percent):
+    texts = ["x", "x y", "x y z", "a b c d e", "a b f", "g", "g h i j", "k l m n", "m n o p", "q r s", "s t u"]
+    sets = [set(t.split()) for t in texts]
+    group = list(range(len(sets)))
+    for i, one in enumerate(sets):
+        for j, other in enumerate(sets[:i]):
+            if 100 * len(one & other) >= percent * len(one | other):
+                group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    frame = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], SCHEMA)
+    got = join_similar(frame, gram_words=1, percent=percent).orderBy("doc_id").collect()
+    assert [r.component_id for r in got] == group
+
+
 def test_rows_without_id_are_kept(spark):
     texts = [(1, "one two three four five six"), (2, "one two three four five six"), (None, "a text of its own"), (None, None)]
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in texts], SCHEMA)

@@ -54,6 +54,15 @@ def test_search_equals_full_sort(spark, rows):
     assert sorted(r for r in map(tuple, got) if r[0] in good) == sorted(expected)
 
 
+def test_rows_without_id_or_sent_twice(spark):
+    one, other = [1.0, 2.0], [1.0, -2.0]
+    frame = spark.createDataFrame([(1, one, "x"), (2, one, "x"), (2, one, "x"), (3, other, "x"), (None, one, "x"), (None, one, "x")], SCHEMA)
+    got = sorted(map(tuple, link_vectors(frame).collect()), key=str)
+    assert got == sorted([(1, 2, 1, True), *[(2, 2, 1, False)] * 2, (3, 0, 3, True), *[(None, 0, None, True)] * 2], key=str)
+    best = top_k_inner_products(frame.where("vec_id = 1 or vec_id is null"), frame, k=2, scale=1).collect()
+    assert [tuple(r) for r in best] == [(1, 1, 2, 5), (1, 2, 2, 5)]
+
+
 @pytest.mark.parametrize("operator", [link_vectors, lambda f: top_k_inner_products(f, f)])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).collect() == []
