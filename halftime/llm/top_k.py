@@ -7,9 +7,12 @@ their inner product. Candidates with the highest bounds are evaluated first;
 then only those whose bound reaches the k-th best score so far, so the result
 is exact.
 
-Queries and candidates are packed into blocks of bounded size and each query
-block meets each candidate block once; a block pair returns k rows per query
-at most, and the k best of all blocks are kept per query.
+Queries and candidates are packed into blocks of bounded size, and both are dealt
+to groups. A task holds the queries of one group and meets the candidates of
+another block by block; it returns k rows per query at most, and the k best of
+all tasks are kept per query. A block travels once for each group of the other
+side, so neither the number of tasks nor the rows that travel grow with the
+number of pairs of blocks.
 """
 
 from __future__ import annotations
@@ -21,11 +24,14 @@ from pyspark.sql import functions as F
 
 from halftime.llm.tables import read_table, store
 
-BLOCK_SCHEMA = "side string, rows int, width int, ids binary, vectors binary, distances binary"
+BLOCK_SCHEMA = "rows int, width int, kind string, ids binary, vectors binary"
 #: Candidates evaluated before the stopping bound is set.
 STEP = 256
 #: Queries whose bounds are held at once.
 STRIPE = 16
+#: Query and candidate groups where there are so many blocks, and the blocks of a
+#: group from which on there are more groups.
+QUERY_GROUPS, CANDIDATE_GROUPS, GROUP_BLOCKS = 8, 64, 64
 
 
 def quantise(vectors: DataFrame, scale: int, id_column: str, vector_column: str) -> DataFrame:
@@ -42,13 +48,13 @@ def _pivot_distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(square, 0))
 
 
-def _pack(side: str, block_rows: int, pivots: dict[int, np.ndarray]):
-    """Rows to blocks of one vector length each."""
+def _pack(block_rows: int):
+    """Rows to blocks of one vector length each, in the smallest type that holds them."""
 
     def block(width, ids, vectors):
         ids, vectors = np.array(ids, np.int64), np.array(vectors, np.int64).reshape(len(ids), width)
-        near = pivots.get(width, np.zeros((1, width)))
-        return {"side": side, "rows": len(ids), "width": width, "ids": ids.tobytes(), "vectors": vectors.tobytes(), "distances": _pivot_distances(vectors, near).tobytes()}
+        kind = np.promote_types(np.min_scalar_type(min(vectors.min(initial=0), -1)), np.min_scalar_type(-1 - max(vectors.max(initial=0), 0)))
+        return {"rows": len(ids), "width": width, "kind": kind.str, "ids": ids.tobytes(), "vectors": vectors.astype(kind).tobytes()}
 
     def pack(batches):
         held: dict[int, tuple[list, list]] = {}
@@ -65,6 +71,10 @@ def _pack(side: str, block_rows: int, pivots: dict[int, np.ndarray]):
     return pack
 
 
+def _unpack(row) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(row.ids, np.int64), np.frombuffer(row.vectors, row.kind).reshape(row.rows, row.width).astype(np.int64)
+
+
 def _bounds(query_lengths, query_pivots, lengths, pivots) -> np.ndarray:
     """Upper bound of every query's inner product with every candidate."""
     gap = np.zeros((len(query_lengths), len(lengths)), np.float32)
@@ -78,8 +88,9 @@ def _bounds(query_lengths, query_pivots, lengths, pivots) -> np.ndarray:
     return (lengths.astype(np.float32) / 2 - gap * gap / 2) + (query_lengths[:, None] / 2 + slack).astype(np.float32)
 
 
-def best_matches(query_ids, queries, query_pivots, ids, vectors, pivots, k: int):
-    """Exact top k of one block for each query: (query row, candidate rows, scores)."""
+def best_matches(query_ids, queries, query_pivots, ids, vectors, pivots, k: int, reached: np.ndarray):
+    """Exact top k of one block for each query: (query row, candidate rows, scores).
+    Scores below ``reached``, the k-th best of earlier blocks, are left out."""
     lengths, query_lengths = ((x.astype(np.float64) ** 2).sum(axis=1) for x in (vectors, queries))
     # Floats that hold these sums exactly multiply much faster than longs.
     largest = float(np.abs(vectors).max(initial=0)) * float(np.abs(queries).max(initial=0)) * max(vectors.shape[1], 1)
@@ -92,13 +103,13 @@ def best_matches(query_ids, queries, query_pivots, ids, vectors, pivots, k: int)
         bounds[query_ids[low:high, None] == ids] = -np.inf
         # The candidates with the highest bounds come first. The k-th score they
         # reach is where a query stops: no bound below it can enter the top k.
-        least = np.full(high - low, -np.inf)
-        if len(ids) > first:
+        least = reached[low:high].copy()
+        if len(ids) > first and not (least > -np.inf).all():
             leading = np.argpartition(bounds, -first, axis=1)[:, -first:]
             for q, part in enumerate(leading):
                 part = part[bounds[q, part] > -np.inf]
                 if len(part) >= k:
-                    least[q] = np.partition(np.take(vectors, part, axis=0) @ queries[low + q], -k)[-k]
+                    least[q] = max(least[q], np.partition(np.take(vectors, part, axis=0) @ queries[low + q], -k)[-k])
         open_ = (bounds >= least[:, None]) & (bounds > -np.inf)
         # Queries of a stripe share one product over the candidates any of them needs.
         needed = np.flatnonzero(open_.any(axis=0))
@@ -109,19 +120,49 @@ def best_matches(query_ids, queries, query_pivots, ids, vectors, pivots, k: int)
             yield low + q, needed[best], found[best].astype(np.int64)
 
 
-def _search(k: int):
+class _Held:
+    """Queries of one length with the best matches found so far."""
+
+    def __init__(self, blocks: list, pivots: np.ndarray, k: int):
+        self.ids, self.vectors = (np.concatenate(c) for c in zip(*blocks))
+        self.pivots, self.k = pivots, k
+        self.distances = _pivot_distances(self.vectors, pivots)
+        self.found = [(np.empty(0, np.int64), np.empty(0, np.int64))] * len(self.ids)
+        self.reached = np.full(len(self.ids), -np.inf)
+
+    def meet(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        distances = _pivot_distances(vectors, self.pivots)
+        for q, best, scores in best_matches(self.ids, self.vectors, self.distances, ids, vectors, distances, self.k, self.reached):
+            if len(best):
+                others, values = np.append(self.found[q][0], ids[best]), np.append(self.found[q][1], scores)
+                order = np.lexsort((others, -values))[: self.k]
+                self.found[q] = others[order], values[order]
+                if len(order) == self.k:
+                    self.reached[q] = values[order[-1]]
+
+    def rows(self) -> pd.DataFrame:
+        others, scores = (np.concatenate(c) for c in zip(*self.found))
+        return pd.DataFrame({"query_id": np.repeat(self.ids, [len(f[0]) for f in self.found]), "vec_id": others, "score": scores})
+
+
+def _search(k: int, pivots: dict[int, np.ndarray]):
+    """Blocks sorted by meeting, queries first, to the best matches of each meeting."""
+
     def search(batches):
+        meeting, waiting, held = None, {}, {}
         for batch in batches:
             for row in batch.itertuples(index=False):
-                take = lambda name, kind, n: np.frombuffer(getattr(row, name), kind).reshape(n, -1)
-                query_ids, ids = take("q_ids", np.int64, row.q_rows)[:, 0], take("ids", np.int64, row.rows)[:, 0]
-                found = best_matches(
-                    query_ids, take("q_vectors", np.int64, row.q_rows), take("q_distances", np.float64, row.q_rows),
-                    ids, take("vectors", np.int64, row.rows), take("distances", np.float64, row.rows), k,
-                )
-                parts = [(np.full(len(best), query_ids[q]), ids[best], scores) for q, best, scores in found]
-                columns = [np.concatenate(c) for c in zip(*parts)]
-                yield pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), columns)))
+                if row.meeting != meeting:
+                    yield from (h.rows() for h in held.values())
+                    meeting, waiting, held = row.meeting, {}, {}
+                if not row.candidate:
+                    waiting.setdefault(row.width, []).append(_unpack(row))
+                    continue
+                if row.width in waiting:
+                    held[row.width] = _Held(waiting.pop(row.width), pivots.get(row.width, np.zeros((1, row.width))), k)
+                if row.width in held:
+                    held[row.width].meet(*_unpack(row))
+        yield from (h.rows() for h in held.values())
 
     return search
 
@@ -142,18 +183,20 @@ def top_k_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 20, sc
         chosen.setdefault(len(row.vector), []).append(row.vector)
     table = {width: np.array(v, np.int64).reshape(len(v), width) for width, v in chosen.items()}
 
-    def blocks(frame: DataFrame, side: str, size: int) -> tuple[DataFrame, int]:
+    def blocks(frame: DataFrame, size: int, groups: int) -> tuple[DataFrame, int]:
         parts = frame.count() // size + 1
-        packed = frame.repartition(parts).mapInPandas(_pack(side, size, table), BLOCK_SCHEMA).drop("side")
-        return store(packed.withColumn("part", F.spark_partition_id())), parts
-
-    left, query_parts = blocks(asked, "query", query_rows)
-    right, parts = blocks(rows, "candidate", block_rows)
-    # A copy of each query block goes to every part of the candidates, and each
-    # meeting of two blocks becomes a task.
-    left = left.select(*[F.col(c).alias(f"q_{c}") for c in left.columns if c not in ("part", "width")], "width", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
-    pairs = left.join(right, ["part", "width"]).repartition(parts * query_parts)
-    found = pairs.mapInPandas(_search(k), "query_id long, vec_id long, score long")
+        groups = max(min(parts, groups), -(-parts // GROUP_BLOCKS))
+        packed = store(frame.repartition(parts).mapInPandas(_pack(size), BLOCK_SCHEMA).withColumn("part", F.spark_partition_id()))
+        return packed.withColumn("group", F.col("part") % groups).drop("part"), groups
+
+    left, query_groups = blocks(asked, query_rows, QUERY_GROUPS)
+    right, groups = blocks(rows, block_rows, CANDIDATE_GROUPS)
+    # Every group of queries meets every group of candidates in a task of its own.
+    left = left.withColumn("meeting", F.explode(F.transform(F.sequence(F.lit(0), F.lit(groups - 1)), lambda g: F.col("group") * groups + g)))
+    right = right.withColumn("meeting", F.explode(F.transform(F.sequence(F.lit(0), F.lit(query_groups - 1)), lambda g: g * groups + F.col("group"))))
+    met = left.withColumn("candidate", F.lit(False)).unionByName(right.withColumn("candidate", F.lit(True)))
+    met = met.repartitionById(groups * query_groups, F.col("meeting").cast("int")).sortWithinPartitions("meeting", "candidate")
+    found = met.mapInPandas(_search(k, table), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 
@@ -54,6 +56,17 @@ def test_search_equals_full_sort(spark, rows):
     assert sorted(r for r in map(tuple, got) if r[0] in good) == sorted(expected)
 
 
+def test_search_tasks_do_not_grow_with_pairs_of_blocks(spark):
+    draw = np.random.default_rng(6)
+    vectors = draw.integers(-9, 9, (400, 4))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors.astype(float))], "vec_id long, embedding array<double>")
+    found = top_k_inner_products(frame.where("vec_id % 7 = 0"), frame, k=3, scale=1, query_rows=2, block_rows=4)
+    shuffles = re.findall(r"(\d+)\), REPARTITION_BY_NUM", found._jdf.queryExecution().toString())
+    assert shuffles and max(map(int, shuffles)) < 1000  # of 2,900 pairs of blocks
+    expected = [(q, rank + 1, i, s) for q in range(0, 400, 7) for rank, (s, i) in enumerate(sorted(((int(vectors[q] @ vectors[i]), i) for i in range(400) if i != q), key=lambda f: (-f[0], f[1]))[:3])]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_rows_without_id_or_sent_twice(spark):
     one, other = [1.0, 2.0], [1.0, -2.0]
     frame = spark.createDataFrame([(1, one, "x"), (2, one, "x"), (2, one, "x"), (3, other, "x"), (None, one, "x"), (None, one, "x")], SCHEMA)
