@@ -35,10 +35,10 @@ QUERY_GROUPS, CANDIDATE_GROUPS, GROUP_BLOCKS = 8, 64, 64
 
 
 def quantise(vectors: DataFrame, scale: int, id_column: str, vector_column: str) -> DataFrame:
-    """(vec_id, vector of longs floor(scale * x)); rows without an id and vectors
-    that are null or hold null or non-finite components are dropped."""
+    """(vec_id, vector of longs floor(scale * x)); vectors that are null or hold null
+    or non-finite components are dropped."""
     vector = F.col(vector_column).cast("array<double>")
-    usable = F.col(id_column).isNotNull() & vector.isNotNull() & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    usable = vector.isNotNull() & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return vectors.where(usable).select(F.col(id_column).alias("vec_id"), F.transform(vector, lambda x: F.floor(x * F.lit(float(scale)))).alias("vector"))
 
 
@@ -175,8 +175,8 @@ def top_k_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 20, sc
     null or non-finite components take no part, nor do rows without an id, and
     only vectors of the query's length are compared. Empty input gives an empty result.
     """
-    asked = quantise(queries, scale, id_column, vector_column)
-    rows = store(quantise(vectors, scale, id_column, vector_column))
+    asked, rows = (quantise(side, scale, id_column, vector_column).where("vec_id is not null") for side in (queries, vectors))
+    rows = store(rows)
     # Any vectors serve as pivots: the bound holds for all of them.
     chosen: dict[int, list] = {}
     for row in rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).collect():
