@@ -121,6 +121,19 @@ def test_weights_do_not_depend_on_the_number_of_blocks(spark):
         assert a == pytest.approx(b, rel=1e-9, abs=1e-12)
 
 
+def test_many_fits_share_few_tasks_and_vote_where_they_grew(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, i % 2, i % 5, *[float(v) for v in rng.normal(size=len(FEATURES) - 1)], float(i % 2) + rng.normal()) for i in range(200)]
+    packed = blocks.pack_blocks(spark.createDataFrame(rows, ["id", "label", "fold", *FEATURES])).cache()
+    fits = [forest.Fit(SETTING | {"max_depth": 3}, held_out=fold) for fold in range(5)]
+    # Every task brings its block along, so there may not be one for each grove.
+    assert forest.grow_forests(packed, fits * 40).rdd.getNumPartitions() < 100
+    kept = forest.forest_probabilities(forest.grow_forests(packed, fits), packed, dict(enumerate(range(5))))
+    found = {(r.fit, r.id): (r.label, r.probability) for r in forest.held_out_probabilities(packed, fits).collect()}
+    assert len(found) == 200
+    assert all(found[r.fit, r.id] == (r.label, pytest.approx(r.probability)) for r in kept.collect())
+
+
 def test_a_stopped_search_keeps_its_fits(spark, tmp_path, monkeypatch):
     rng = np.random.default_rng(8)
     rows = [(i, i % 2, i % 5, *[float(v) for v in rng.normal(size=len(FEATURES) - 1)], float(i % 2)) for i in range(300)]
