@@ -146,3 +146,16 @@ def test_a_stopped_search_keeps_its_fits(spark, tmp_path, monkeypatch):
     # Without bootstrap every tree learns from all rows of all blocks: the label itself is a feature.
     found = forest.forest_probabilities(again, packed, {0: 0}).collect()
     assert len(found) == 60 and all((r.probability > 0.5) == (r.label == 1) for r in found)
+
+
+def test_fits_together_find_what_each_finds_alone(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, i % 2, i % 5, *[float(v) for v in rng.normal(size=len(FEATURES) - 1)], float(i % 2) + rng.normal()) for i in range(300)]
+    packed = blocks.pack_blocks(spark.createDataFrame(rows, ["id", "label", "fold", *FEATURES])).cache()
+    changes = ({}, {"n_estimators": 25}, {"max_depth": 3}, {"min_samples_split": 40}, {"class_weight": "balanced", "max_depth": 4})
+    fits = [forest.Fit(SETTING | c, held_out=1) for c in changes]
+    together = {(r.fit, r.id): r.probability for r in forest.held_out_probabilities(packed, fits).collect()}
+    for number, fit in enumerate(fits):
+        alone = forest.held_out_probabilities(packed, [fit]).collect()
+        assert alone and all(together[number, r.id] == pytest.approx(r.probability, abs=1e-12) for r in alone)
+    assert len(set(map(tuple, ([p for (f, _), p in sorted(together.items()) if f == n] for n in range(5))))) == 5
