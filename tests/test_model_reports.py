@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from halftime.config import FEATURES
-from halftime.plans.backtest import forecast_calibration, season_backtest, season_forecasts
+from halftime.config import FEATURES, LABEL
+from halftime.plans.backtest import forecast_calibration, season_backtest, season_forecasts, season_parts, standardised
 from halftime.plans.features import match_feature_table
 from halftime.plans.permutation import permutation_importance, scrambled_rows
 from halftime.plans.training import SINGLE_FOREST, SINGLE_NET
@@ -39,6 +39,16 @@ def test_calibration_by_tenth(spark):
     assert tuple(found["net", 5])[2:] == (0, None, 0, None)
 
 
+def test_only_the_statistics_of_a_season_are_broadcast(spark, tmp_path):
+    rows = [(i, i % 2, 2010 + i % 4, *[float(i * f % 7) for f in range(1, len(FEATURES))]) for i in range(40)]
+    spark.createDataFrame(rows, ["id", LABEL, *FEATURES]).write.parquet(str(tmp_path / "table"))
+    scaled = standardised(season_parts(spark.read.parquet(str(tmp_path / "table")), [2011, 2012, 2013]))
+    plan = scaled._jdf.queryExecution().executedPlan().toString()
+    assert "BuildRight" in plan and "BuildLeft" not in plan
+    found = scaled.where("part = 2012 and fold = 0").agg(F.avg(FEATURES[1]), F.stddev_pop(FEATURES[1])).first()
+    assert abs(found[0]) < 1e-9 and abs(found[1] - 1) < 1e-9
+
+
 def test_backtest_covers_every_later_season(spark, sf001, tmp_path):
     table = match_feature_table(*[read_table(spark, table_path(sf001, n), n) for n in ("matches", "deliveries", "home_grounds")]).cache()
 
