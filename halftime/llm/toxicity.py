@@ -18,6 +18,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -57,6 +58,17 @@ class State(dict):
         self[letter] = found = self.trie.state(self.trie.move(self.positions, letter))
         return found
 
+    @cached_property
+    def terms(self) -> dict[int, int]:
+        """Terms within one edit of a word that ends here: number to edits."""
+        trie, found = self.trie, {}
+        for node, edits in self.positions:
+            ends = [(node, edits)] + ([(c, 1) for c in trie.children[node].values()] if not edits else [])
+            for end, cost in ends:
+                if trie.term[end] is not None and (not cost or trie.depth[end] >= FUZZY_LENGTH):
+                    found[trie.term[end]] = min(cost, found.get(trie.term[end], 1))
+        return found
+
 
 class TermTrie:
     """Whole terms in a trie, walked by a Levenshtein automaton of one edit.
@@ -85,6 +97,7 @@ class TermTrie:
     def forget(self) -> None:
         """Drop all states but the first."""
         self.states: dict[frozenset, State] = {}
+        self.dead = self.state(frozenset())
         self.start = self.state(frozenset({(0, 0)}))
 
     def state(self, positions: frozenset) -> State:
@@ -108,24 +121,18 @@ class TermTrie:
 
     def find(self, word: str) -> dict[int, int]:
         """Terms within one edit of the word: number to edits."""
-        state = self.start
+        state, dead = self.start, self.dead
         for letter in word:
             state = state[letter]
-            if not state.positions:
+            if state is dead:
                 return {}
-        found: dict[int, int] = {}
-        for node, edits in state.positions:
-            ends = [(node, edits)] + ([(c, 1) for c in self.children[node].values()] if not edits else [])
-            for end, cost in ends:
-                if self.term[end] is not None and (not cost or self.depth[end] >= FUZZY_LENGTH):
-                    found[self.term[end]] = min(cost, found.get(self.term[end], 1))
         if len(self.states) > MOST_STATES:
             self.forget()
-        return found
+        return state.terms
 
 
 class Lexicon(dict):
-    """Text word to its hits: (term number, edits), empty for most words.
+    """Text word to its least edits and the terms it counts for; empty for most words.
 
     A term is a whole word or, with a star, a word beginning; it comes with the
     whole words behind it.
@@ -139,8 +146,9 @@ class Lexicon(dict):
                 self.behind.setdefault(word, []).append(number)
         self.numbers = list(self.behind.values())
         self.trie = TermTrie({word: i for i, word in enumerate(self.behind)})
-        self.stems = {t[:-1]: i for i, (t, _) in enumerate(terms) if t.endswith("*")}
-        self.stem_starts = {stem[: STEM_LENGTHS[0]] for stem in self.stems}
+        self.stems: dict[str, list[tuple[str, int]]] = {}  # by their first letters
+        for stem, number in sorted(((t[:-1], i) for i, (t, _) in enumerate(terms) if t.endswith("*")), key=lambda s: len(s[0])):
+            self.stems.setdefault(stem[: STEM_LENGTHS[0]], []).append((stem, number))
 
     def __missing__(self, word: str) -> tuple:
         if len(self) >= CACHE_WORDS:
@@ -157,12 +165,12 @@ class Lexicon(dict):
         for part in texts:
             for found_word, edits in self.trie.find(part).items():
                 for term in self.numbers[found_word]:
-                    hits[term] = min(edits, hits.get(term, 1))
-            if part[: STEM_LENGTHS[0]] in self.stem_starts:
-                for length in STEM_LENGTHS:
-                    if (stem := self.stems.get(part[:length])) is not None and len(part) >= length:
-                        hits[stem] = 0
-        self[word] = found = tuple(hits.items())
+                    if not edits or term not in hits:
+                        hits[term] = edits
+            for stem, term in self.stems.get(part[: STEM_LENGTHS[0]], ()):
+                if part.startswith(stem):
+                    hits[term] = 0
+        self[word] = found = (min(hits.values()), tuple(hits)) if hits else ()
         return found
 
 
@@ -176,18 +184,32 @@ def quotation(words: list[str], at: int) -> bool:
     return any(w.strip(",:;") in _REPORTING for w in before[-4:-1])
 
 
+def quotations(words: list[str]) -> set[int]:
+    """Places of all quoted words. Only those shortly after a mark or a reporting
+    verb are looked at."""
+    marks = {w for w in set(words) if w[0] in _OPENING or w.strip(",:;") in _REPORTING}
+    near: set[int] = set()
+    for at in [i for i, word in enumerate(words) if word in marks] if marks else []:
+        near.update(range(at, min(at + CONTEXT_WORDS + 1, len(words))))
+    return {at for at in near if quotation(words, at)}
+
+
 def text_features(lexicon: Lexicon, text: str | None, terms: int) -> dict[int, float]:
     """Sparse features: term met, met again, then misspellings, quotations, share of hits."""
     words = (text or "").lower().split()
-    met: Counter = Counter()
+    met: dict[int, int] = {}
     misspelt = quoted = 0
     known = {word: hits for word in set(words) if (hits := lexicon[word])}
-    for at, hits in [(i, known[word]) for i, word in enumerate(words) if word in known] if known else []:
-        if quotation(words, at):
-            quoted += 1
-            continue
-        misspelt += min(edits for _, edits in hits)
-        met.update(term for term, _ in hits)
+    if known:
+        inside = quotations(words)
+        quoted = sum(words[at] in known for at in inside)
+        counts = Counter([w for i, w in enumerate(words) if i not in inside] if inside else words)
+        for word, times in counts.items():
+            if word in known:
+                edits, hits = known[word]
+                misspelt += times * edits
+                for term in hits:
+                    met[term] = met.get(term, 0) + times
     features = {t: 1.0 for t in met} | {terms + t: 1.0 for t, n in met.items() if n > 1}
     total = sum(met.values())
     extra = (min(misspelt, 3), min(quoted, 3), np.log1p(total), np.log1p(1000 * total / (len(words) + 20)))
@@ -292,12 +314,14 @@ def score_texts(documents: DataFrame, terms: list[Term], weights: np.ndarray) ->
     named toxicity is replaced.
     """
 
+    intercept, slopes = float(weights[-1]), weights.tolist()
+
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         lexicon = Lexicon(terms)  # goes with the task: workers live on and run other stages
         for texts in batches:
             found = (text_features(lexicon, text.as_py(), len(terms)) for text in texts)
-            sums = [weights[-1] + sum(weights[i] * x for i, x in features.items()) for features in found]
+            sums = [intercept + sum(slopes[i] * x for i, x in features.items()) for features in found]
             yield pa.array(1 / (1 + np.exp(-np.clip(sums, -30, 30))), pa.float64())
         pa.default_memory_pool().release_unused()
 

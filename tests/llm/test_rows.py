@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+from halftime.llm import toxicity
 from halftime.llm.mixing import mix_documents, take_copies
 from halftime.llm.packing import pack_documents, pack_lengths
 from halftime.llm.token_counts import byte_encoder, count_section_tokens
@@ -99,6 +100,19 @@ def test_misspelt_terms():
     assert quotation('they said "you villain" twice'.split(), 3) and not quotation("you villain".split(), 1)
 
 
+def test_quotations_are_sought_near_marks_only(monkeypatch):
+    # Made up for the test.
+    words = ('plain ' * 30 + 'he said: you cad and "you villain" went ' + 'plain ' * 30 + 'cad” “so they wrote, cad cad cad cad').split()
+    looked = []
+    monkeypatch.setattr(toxicity, "quotation", lambda words, at: looked.append(at) or quotation(words, at))
+    found = toxicity.quotations(words)
+    assert found == {at for at in range(len(words)) if quotation(words, at)} and found
+    assert len(looked) < len(words) / 2
+    looked.clear()
+    lexicon = toxicity.Lexicon([("villain", ("villain",)), ("cad*", ("cad",))])
+    assert toxicity.text_features(lexicon, "a vilain and a cad, a cad", 2).keys() >= {0, 1, 3, 4} and not looked
+
+
 def test_toxicity_learns_terms(spark):
     # Made-up insults stand for the learned terms.
     rows = [(i, f"word{i % 17} other{i % 13} " + ("blorp you snarkle" if i % 4 == 0 else "kind you friend"), None, None) for i in range(400)]
