@@ -68,6 +68,19 @@ def test_gradient_matches_finite_differences(activation):
         assert difference / 2e-6 == pytest.approx(gradient[i], abs=1e-5)
 
 
+def test_many_rows_pass_a_net_slice_by_slice(monkeypatch):
+    rng = np.random.default_rng(7)
+    sizes, x, y = [4, 3, 1], rng.normal(size=(1300, 4)), rng.integers(0, 2, 1300).astype(float)
+    weights, forward, seen = rng.normal(size=19), net._forward, []
+    whole = forward(weights, sizes, "tanh", x)[1]
+    assert whole[1] == pytest.approx(np.tanh(x @ weights[:12].reshape(4, 3) + weights[12:15]), abs=1e-14)
+    monkeypatch.setattr(net, "_forward", lambda *given: seen.append(len(given[3])) or forward(*given))
+    assert net.probabilities(weights, sizes, "tanh", x) == pytest.approx(whole[2][:, 0])
+    net.gradient_sums(weights, sizes, "tanh", x, y)
+    assert sum(seen) == 2600 and max(seen) <= net.SLICE_ROWS < 1300
+    assert len(net.probabilities(weights, sizes, "tanh", x[:0])) == 0
+
+
 def test_every_setting_changes_the_net():
     rng = np.random.default_rng(2)
     x, y = rng.normal(size=(50, len(FEATURES))), rng.integers(0, 2, 50).astype(float)
