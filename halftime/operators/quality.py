@@ -20,10 +20,10 @@ def _stack(counts: DataFrame, table: str, checks: list[str]) -> DataFrame:
 def feed_quality_report(matches_norm: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Nine (table, check) counts; every check appears, 0 allowed.
 
-    The ball feed is read once: rows are grouped by the whole row (partial
-    aggregation collapses copies map-side), each distinct row keeps its copy
-    count, and every ball-side check is a count weighted by it, after a join
-    of the distinct rows to the match arrival times. Copies are counted on the
+    The ball feed is read once and shuffled once, by match, which keeps alike
+    rows together and the shuffle small. Rows are grouped by the whole row, each
+    distinct row keeps its copy count, and every ball-side check is a count
+    weighted by it, after a join to the match arrival times. Copies are counted on the
     feed as sent: rows that name a missing value differently are no copies.
     """
     m_counts = matches_norm.agg(
@@ -32,7 +32,7 @@ def feed_quality_report(matches_norm: DataFrame, deliveries: DataFrame) -> DataF
         F.count_if(F.coalesce(~F.col("toss_decision").isin("bat", "field"), F.lit(True))).alias("bad_toss_decision"),
     )
     arrivals = matches_norm.select(F.col("id").alias("_id"), F.col("ingested_at").alias("_ingested"))
-    rows = deliveries.groupBy(*deliveries.columns).agg(F.count(F.lit(1)).alias("_n"))
+    rows = deliveries.repartition("match_id").groupBy(*deliveries.columns).agg(F.count(F.lit(1)).alias("_n"))
     rows = normalise_text_columns(rows, ["batting_team"])
     d = rows.join(arrivals, rows["match_id"] == arrivals["_id"], "left")
     n = F.col("_n")
