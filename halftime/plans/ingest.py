@@ -61,11 +61,11 @@ def tag_deliveries(deliveries: DataFrame, matches: DataFrame) -> DataFrame:
     """Missing tokens nulled, exact copies dropped, reason set for unknown
     matches and out-of-range innings or overs.
 
-    Copies are dropped by a hash aggregate over all columns with map-side
-    partial aggregation, so even a file of repeated copies of one row is
-    collapsed before the shuffle.
+    Rows are shuffled once, by match: copies meet there, and so do balls and
+    known matches where these are too many to broadcast. The balls of a match
+    stay together, which keeps the shuffle and the written table small.
     """
-    d = normalise_text_columns(deliveries).dropDuplicates()
+    d = normalise_text_columns(deliveries).repartition("match_id").dropDuplicates()
     ids = matches.select(F.col("id").alias("_known")).distinct()
     j = d.join(ids, d["match_id"] == ids["_known"], "left")
     reason = (

@@ -6,6 +6,9 @@ from __future__ import annotations
 import re
 
 from halftime import jobs
+from halftime.operators.quality import feed_quality_report
+from halftime.plans.ingest import tag_deliveries
+from halftime.sources.tables import read_table, table_path
 
 
 def _plan(df) -> str:
@@ -49,3 +52,11 @@ def test_feature_table_reads_the_ball_feed_once(spark, sf001):
     """One scan and one shuffle of the ball cells feed every roll-up."""
     plan = _plan(jobs.build_feature_table(spark, sf001))
     assert len(_scan_lines(plan, "deliveries")) == 1
+
+
+def test_balls_are_shuffled_by_match_only(spark, sf001):
+    """Copies are dropped or counted where the balls of a match meet."""
+    matches, balls = (read_table(spark, table_path(sf001, name), name) for name in ("matches", "deliveries"))
+    for frame in (tag_deliveries(balls, matches), feed_quality_report(matches, balls)):
+        keys = re.findall(r"hashpartitioning\((.*), \d+\)", _plan(frame))
+        assert any(k.startswith("match_id#") for k in keys) and not any("," in k for k in keys), keys
